@@ -40,7 +40,7 @@ def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
 
 
 def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, _normal(table)
 
 
