@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from strata.functions.case import case_all_strings, case_by_map
 from strata.functions.event_time import with_event_time
 from strata.functions.units import miles_to_km
-from strata.operators.dedup import any_per_key, latest_per_key
+from strata.operators.dedup import any_per_key, first_per_key, latest_per_key
 from strata.operators.history import as_of, current_rows
 from strata.operators.lateness import drop_late
-from strata.operators.quality import rule_counts
+from strata.operators.quality import expect_all_or_drop, rule_counts
 from strata.operators.star import JoinSpec, star_join
 from strata.plans.recipes import (ARRIVAL, GOLD_RECIPES, LATENESS, SILVER_RECIPES, USER_RULES,
                                   lit_utc, silver_batch, silver_latest_batch,
@@ -90,7 +90,6 @@ def on_time_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_play_per_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time plays, first seen per (play, event time); corrections kept beside originals."""
-    from strata.operators.dedup import first_per_key
     on_time = on_time_listens(spark, data_dir)
     return first_per_key(on_time, ["stream_id", "stream_timestamp"], ARRIVAL)
 
@@ -110,7 +109,6 @@ def silver_tracks_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_passing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver users that pass the user rules (the staging input of gold users)."""
-    from strata.operators.quality import expect_all_or_drop
     return expect_all_or_drop(silver_table(spark, data_dir, "user_changes"), USER_RULES)
 
 
@@ -121,6 +119,31 @@ def gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return GOLD_RECIPES[table].build(_read(spark, data_dir, table))
 
 
+def gold_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold user history (type 2) after the user rules."""
+    return gold_table(spark, data_dir, "user_changes")
+
+
+def gold_tracks_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold track history (type 2) of the cleaned track feed."""
+    return gold_table(spark, data_dir, "track_changes")
+
+
+def gold_dates_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold date dimension (type 2, sequenced by date)."""
+    return gold_table(spark, data_dir, "calendar_days")
+
+
+def gold_artists_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold artist history (type 2) with upper-cased country."""
+    return gold_table(spark, data_dir, "artist_changes")
+
+
+def gold_plays_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold plays fact (type 1): the latest version of each play."""
+    return gold_table(spark, data_dir, "listens")
+
+
 def users_history_untracked_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """User history where country changes open no version."""
     return users_untracked_country().build(_read(spark, data_dir, "user_changes"))
@@ -197,5 +220,3 @@ def plays_star_silver(spark: SparkSession, data_dir: str) -> DataFrame:
               "tracks": silver_table(spark, data_dir, "track_changes")}
     return star_join(tables, PLAYS_SPEC)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name != "F"]
