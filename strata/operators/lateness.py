@@ -54,14 +54,16 @@ def max_event_before(df: DataFrame, event_col: Column, arrival_col: str,
                   .agg(F.max(event_col).alias("__m"))
                   .withColumn(_ARRIVAL_US, F.unix_micros(F.col(arrival_col)).cast("double")))
     n = _range_count(df, ranges)
+    bounds = []
     if n > 1:
         probs = [i / n for i in range(1, n)]
-        bounds = instants.approxQuantile(_ARRIVAL_US, probs, 1.0 / (4 * n))
-        splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+        bounds = sorted(set(instants.approxQuantile(_ARRIVAL_US, probs, 1.0 / (4 * n))))
+    if bounds:
+        splits = [float("-inf"), *bounds, float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol=_ARRIVAL_US, outputCol=_RANGE,
+                              handleInvalid="keep").transform(instants)
     else:
-        splits = [float("-inf"), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=_ARRIVAL_US, outputCol=_RANGE,
-                          handleInvalid="keep").transform(instants)
+        bucketed = instants.withColumn(_RANGE, F.lit(0.0))
     # At most n rows: the greatest event time of each range and of all ranges before it.
     per_range = bucketed.groupBy(_RANGE).agg(F.max("__m").alias("__range_max"))
     before_range = per_range.select(
