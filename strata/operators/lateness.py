@@ -14,9 +14,9 @@ move every row into one task, so instead:
    collapses to one row before any shuffle);
 2. split the instants into count-balanced ranges using approximate quantiles
    (only the range bounds reach the driver);
-3. a window per range gives the prefix maximum inside the range, and a tiny
-   table of per-range maxima (one row per range, broadcast) supplies what came
-   before the range;
+3. a window per range gives the prefix maximum inside the range; the maxima
+   of the ranges (one number per range, so bounded by the range count) give
+   what came before each range and are broadcast back;
 4. the per-instant threshold is joined back to the rows on the arrival time.
 """
 
@@ -42,13 +42,18 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
 
 
 def max_event_before(df: DataFrame, event_col: Column, arrival_col: str,
-                     prior_max_us: int | None = None, ranges: int | None = None) -> DataFrame:
-    """One row per arrival instant holding a non-NULL event time.
-
-    Columns: ``arrival_col`` and ``__max_event_before`` (timestamp), the greatest
-    event time of rows that arrived strictly earlier, including ``prior_max_us``
-    (epoch microseconds of what earlier runs have seen), NULL if nothing did.
+                     prior_max_us: int | None = None,
+                     ranges: int | None = None) -> tuple[DataFrame, int | None]:
+    """Per arrival instant, the greatest event time of rows that arrived strictly earlier.
+
+    Returns ``(thresholds, greatest_us)``.  ``thresholds`` has one row per
+    arrival instant holding a non-NULL event time, with ``arrival_col`` and
+    ``__max_event_before`` (timestamp; it includes ``prior_max_us``, the epoch
+    microseconds that earlier runs have seen, and is NULL if nothing came
+    before).  ``greatest_us`` is the greatest event time of ``df`` and the
+    prior, the value to carry into the next run.
     """
+    spark = df.sparkSession
     instants = (df.where(event_col.isNotNull() & F.col(arrival_col).isNotNull())
                   .groupBy(arrival_col)
                   .agg(F.max(event_col).alias("__m"))
@@ -64,36 +69,48 @@ def max_event_before(df: DataFrame, event_col: Column, arrival_col: str,
                               handleInvalid="keep").transform(instants)
     else:
         bucketed = instants.withColumn(_RANGE, F.lit(0.0))
-    # At most n rows: the greatest event time of each range and of all ranges before it.
-    per_range = bucketed.groupBy(_RANGE).agg(F.max("__m").alias("__range_max"))
-    before_range = per_range.select(
-        _RANGE,
-        F.max("__range_max").over(
-            Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("__before_range"))
+    # One row per range (at most n): its greatest event time.  The exclusive
+    # prefix over ranges is computed from these few numbers.
+    per_range = sorted((r[0], r[1]) for r in bucketed.groupBy(_RANGE)
+                       .agg(F.max(F.unix_micros("__m")).alias("m")).collect())
+    running = prior_max_us
+    before_rows = []
+    for rng, m in per_range:
+        before_rows.append((float(rng), running))
+        running = m if running is None else max(running, m)
+    before_range = spark.createDataFrame(before_rows or [(0.0, None)],
+                                         f"{_RANGE} double, __before_us long")
     inside = Window.partitionBy(_RANGE).orderBy(_ARRIVAL_US).rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.timestamp_micros(F.lit(prior_max_us)) if prior_max_us is not None else F.lit(None).cast("timestamp")
-    return (bucketed.withColumn("__inside", F.max("__m").over(inside))
-                    .join(F.broadcast(before_range), _RANGE, "left")
-                    .select(F.col(arrival_col),
-                            F.greatest(F.col("__inside"), F.col("__before_range"), prior).alias(_MAX_BEFORE)))
+    thresholds = (bucketed.withColumn("__inside", F.max("__m").over(inside))
+                          .join(F.broadcast(before_range), _RANGE, "left")
+                          .select(F.col(arrival_col),
+                                  F.greatest(F.col("__inside"), F.timestamp_micros(F.col("__before_us")))
+                                   .alias(_MAX_BEFORE)))
+    return thresholds, running
 
 
 def flag_late(df: DataFrame, event_col: Column | str, arrival_col: str, lateness: str = "1 hour",
               flag: str = "is_late", prior_max_us: int | None = None,
               ranges: int | None = None) -> DataFrame:
     """``df`` plus a boolean ``flag`` column marking late rows (see module doc)."""
+    return flag_late_carry(df, event_col, arrival_col, lateness, flag, prior_max_us, ranges)[0]
+
+
+def flag_late_carry(df: DataFrame, event_col: Column | str, arrival_col: str, lateness: str = "1 hour",
+                    flag: str = "is_late", prior_max_us: int | None = None,
+                    ranges: int | None = None) -> tuple[DataFrame, int | None]:
+    """``flag_late`` plus the greatest event time seen, to carry into the next run."""
     if isinstance(event_col, str):
         if event_col not in df.columns:
             raise ValueError(f"event-time column {event_col!r} not found")
         event_col = F.col(event_col)
     if arrival_col not in df.columns:
         raise ValueError(f"arrival column {arrival_col!r} not found")
-    thresholds = max_event_before(df, event_col, arrival_col, prior_max_us, ranges)
+    thresholds, greatest_us = max_event_before(df, event_col, arrival_col, prior_max_us, ranges)
     joined = df.join(thresholds, arrival_col, "left")
     late = (event_col.isNotNull() & F.col(_MAX_BEFORE).isNotNull()
             & (event_col <= F.col(_MAX_BEFORE) - _interval(lateness)))
-    return joined.withColumn(flag, late).drop(_MAX_BEFORE).select(*df.columns, flag)
+    return joined.withColumn(flag, late).drop(_MAX_BEFORE).select(*df.columns, flag), greatest_us
 
 
 def drop_late(df: DataFrame, event_col: Column | str, arrival_col: str, lateness: str = "1 hour",

@@ -1,7 +1,7 @@
 """Stored extract cursors: one small JSON table per source table.
 
 The cursor of ``<table>`` lives in ``<root>/<table>_cdc/``; each save writes a
-new version folder (named by run time) and publishes it with a rename, so a
+new JSON file named by run time, written aside and renamed into place, so a
 crash never leaves a half-written cursor.  Readers take the newest version.
 Cursor text keeps full precision: ``yyyy-MM-dd HH:mm:ss.SSSSSS`` (UTC) for
 timestamps, ``yyyy-MM-dd`` for dates, the plain value otherwise.
@@ -9,19 +9,17 @@ timestamps, ``yyyy-MM-dd`` for dates, the plain value otherwise.
 
 from __future__ import annotations
 
-import uuid
+import json
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from strata.sources import files
 
 CURSOR_SUFFIX = "_cdc"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_SCHEMA = StructType([StructField("source_table", StringType()), StructField("cdc", StringType()),
-                      StructField("saved_at", StringType())])
 
 
 def run_stamp(now: datetime | None = None) -> str:
@@ -77,21 +75,17 @@ class CursorStore:
 
     def load(self, table: str) -> str | None:
         """The newest stored cursor text of ``table``, or None when there is none."""
-        versions = [v for v in files.list_dirs(self.spark, self.folder(table)) if not v.startswith(("_", "."))]
+        versions = [v for v in files.list_files(self.spark, self.folder(table)) if v.endswith(".json")]
         if not versions:
             return None
-        rows = self.spark.read.schema(_SCHEMA).json(f"{self.folder(table)}/{versions[-1]}").collect()
-        return rows[0]["cdc"] if rows else None
+        text = files.read_text(self.spark, f"{self.folder(table)}/{versions[-1]}")
+        return json.loads(text)["cdc"] if text else None
 
     def save(self, table: str, text: str, stamp: str | None = None) -> None:
-        """Write a new cursor version and publish it with one rename."""
+        """Write a new cursor version (``<stamp>.json``); older versions stay as history."""
         stamp = stamp or run_stamp()
-        staging = f"{self.folder(table)}/_staging_{uuid.uuid4().hex}"
-        row = self.spark.createDataFrame([(table, text, stamp)], _SCHEMA)
-        row.coalesce(1).write.mode("errorifexists").json(staging)
-        if not files.rename(self.spark, staging, f"{self.folder(table)}/{stamp}"):
-            files.remove_own(self.spark, staging)
-            raise RuntimeError(f"could not publish the cursor of {table}")
+        record = {"source_table": table, "cdc": text, "saved_at": stamp}
+        files.write_text(self.spark, f"{self.folder(table)}/{stamp}.json", json.dumps(record))
 
     def seed(self, cursors: DataFrame) -> int:
         """Store the cursors of a ``(source_table, cdc)`` control table.

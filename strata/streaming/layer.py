@@ -42,19 +42,15 @@ class BatchTable:
 
     # -- schema
     def schema(self) -> StructType | None:
-        folder = f"{self.path}/_schema"
-        if not files.has_data_files(self.spark, folder):
-            return None
-        text = self.spark.read.text(folder).collect()[0][0]
-        return StructType.fromJson(json.loads(text))
+        text = files.read_text(self.spark, f"{self.path}/_schema.json")
+        return StructType.fromJson(json.loads(text)) if text else None
 
     def widen(self, schema: StructType) -> StructType:
         """Merge ``schema`` into the declared schema (new columns are added)."""
         old = self.schema()
         merged = merge_schemas(old, schema)
         if old is None or merged.json() != old.json():
-            self.spark.createDataFrame([(merged.json(),)], "value string") \
-                .coalesce(1).write.mode("overwrite").text(f"{self.path}/_schema")
+            files.write_text(self.spark, f"{self.path}/_schema.json", merged.json())
         return merged
 
     # -- batches
@@ -90,15 +86,18 @@ class BatchTable:
 
     # -- small per-batch state
     def save_state(self, batch_id: int, state: dict) -> None:
-        self.spark.createDataFrame([(json.dumps(state),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(f"{self.path}/_state/batch_{batch_id:012d}")
+        files.write_text(self.spark, f"{self.path}/_state/batch_{batch_id:012d}.json", json.dumps(state))
+
+    def state_ids(self) -> list[int]:
+        names = [n for n in files.list_files(self.spark, f"{self.path}/_state")
+                 if n.startswith("batch_") and n.endswith(".json")]
+        return sorted(int(n[len("batch_"):-len(".json")]) for n in names)
+
+    def load_state(self, batch_id: int) -> dict | None:
+        text = files.read_text(self.spark, f"{self.path}/_state/batch_{batch_id:012d}.json")
+        return json.loads(text) if text else None
 
     def latest_state(self, before: int) -> dict | None:
         """State saved by the newest batch with an id below ``before``."""
-        names = [n for n in files.list_dirs(self.spark, f"{self.path}/_state") if n.startswith("batch_")]
-        ids = sorted(int(n[len("batch_"):]) for n in names)
-        ids = [i for i in ids if i < before]
-        if not ids:
-            return None
-        rows = self.spark.read.text(f"{self.path}/_state/batch_{ids[-1]:012d}").collect()
-        return json.loads(rows[0][0]) if rows else None
+        ids = [i for i in self.state_ids() if i < before]
+        return self.load_state(ids[-1]) if ids else None

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.dedup import first_per_key
-from strata.operators.lateness import flag_late
+from strata.operators.lateness import flag_late_carry
 from strata.plans.recipes import ARRIVAL, LATENESS, SILVER_RECIPES, SilverRecipe
 from strata.session import ensure_utc
 from strata.sources import files
@@ -91,11 +91,9 @@ class SilverStream:
         event = recipe.event_time(prepared)
         state = self.table.latest_state(batch_id) or {}
         prior = state.get("max_event_us")
-        batch_max = prepared.agg(F.max(F.unix_micros(event)).alias("m")).collect()[0]["m"]
-        seen = [v for v in (prior, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
+        flagged, new_max = flag_late_carry(prepared, event, self.arrival, self.lateness, "__late",
+                                           prior_max_us=prior)
         self.table.save_state(batch_id, {"max_event_us": new_max})
-        flagged = flag_late(prepared, event, self.arrival, self.lateness, "__late", prior_max_us=prior)
         on_time = flagged.where(~F.col("__late")).drop("__late")
         first = first_per_key(on_time, list(recipe.keys), self.arrival)
         fresh = _null_safe_anti(first, self.table.read(), list(recipe.keys)) if self.table.schema() else first
