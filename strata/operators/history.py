@@ -14,8 +14,9 @@ Semantics, for a change feed with key columns, a sequence column and values:
   the next version's ``valid_from`` (NULL while current).  Intervals are
   half-open and never overlap.
 
-Physical plan of ``scd2``: one hash exchange on the key; every later window
-and the per-version aggregate reuse that partitioning and sort order.
+Physical plans: ``scd2_by_key`` uses one hash exchange on the key, and every
+later window and the per-version aggregate reuse it; ``scd2_split`` (the
+default) never partitions by the key alone, so a hot key cannot overload a task.
 """
 
 from __future__ import annotations
@@ -84,13 +85,28 @@ def merge_scd1(target: DataFrame, changes: DataFrame, keys: Sequence[str], seque
 
 def scd2(changes: DataFrame, keys: Sequence[str], sequence: str,
          tiebreak: Sequence[str] = ("landed_at",), untracked: Sequence[str] = (),
-         drop: Sequence[str] = ("landed_at",)) -> DataFrame:
+         drop: Sequence[str] = ("landed_at",), split: bool = True,
+         granules: int | None = None) -> DataFrame:
     """Type 2 history of a change feed (see module doc).
 
     Output: the columns of ``changes`` in their order, minus ``drop``, plus
     ``valid_from`` and ``valid_to`` typed like ``sequence``.  Rows with a NULL
     key or sequence must be rejected beforehand.
+
+    With ``split`` (the default) no step is partitioned by the key alone, so a
+    key holding a large share of all changes is spread over many tasks (see
+    ``scd2_split``).  ``split=False`` uses one exchange on the key, the
+    cheaper plan when no key is hot.
     """
+    if split and _numeric_sequence(changes, sequence) is not None:
+        return scd2_split(changes, keys, sequence, tiebreak, untracked, drop, granules)
+    return scd2_by_key(changes, keys, sequence, tiebreak, untracked, drop)
+
+
+def scd2_by_key(changes: DataFrame, keys: Sequence[str], sequence: str,
+                tiebreak: Sequence[str] = ("landed_at",), untracked: Sequence[str] = (),
+                drop: Sequence[str] = ("landed_at",)) -> DataFrame:
+    """Type 2 history with one hash exchange on the key; later windows reuse it."""
     keys = list(keys)
     values = _value_columns(changes, keys, sequence, drop)
     tracked = [c for c in values if c not in set(untracked)]
@@ -109,14 +125,7 @@ def scd2(changes: DataFrame, keys: Sequence[str], sequence: str,
     flagged = survivors.withColumn("__opens", opens.cast("int"))
     versioned = flagged.withColumn(
         "__version", F.sum("__opens").over(in_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    aggs = [F.first(c).alias(c) for c in tracked]
-    aggs += [F.max_by(F.col(c), F.col(sequence)).alias(c) for c in values if c not in set(tracked)]
-    aggs += [F.max(sequence).alias(sequence), F.min(sequence).alias("valid_from")]
-    versions = versioned.groupBy(*keys, "__version").agg(*aggs).drop("__version")
-    next_version = Window.partitionBy(*keys).orderBy(F.col("valid_from").asc())
-    out = versions.withColumn("valid_to", F.lead("valid_from").over(next_version))
-    ordered = [c for c in changes.columns if c not in set(drop)]
-    return out.select(*ordered, "valid_from", "valid_to")
+    return _close_versions(versioned, changes, keys, sequence, values, tracked, drop)
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -128,3 +137,126 @@ def as_of(history: DataFrame, instant) -> DataFrame:
     """The version of each key valid at ``instant`` (a Column or literal)."""
     t = instant if hasattr(instant, "alias") else F.lit(instant)
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
+
+
+def _numeric_sequence(df: DataFrame, sequence: str):
+    """An order-preserving bigint for ``sequence``, or None when it has none."""
+    from pyspark.sql.types import (ByteType, DateType, IntegerType, LongType, ShortType,
+                                   TimestampNTZType, TimestampType)
+    dtype = df.schema[sequence].dataType
+    c = F.col(sequence)
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, TimestampNTZType):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, DateType):
+        return F.unix_date(c).cast("long")
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
+        return c.cast("long")
+    return None
+
+
+def scd2_split(changes: DataFrame, keys: Sequence[str], sequence: str,
+               tiebreak: Sequence[str] = ("landed_at",), untracked: Sequence[str] = (),
+               drop: Sequence[str] = ("landed_at",), granules: int | None = None) -> DataFrame:
+    """Type 2 history that stays balanced when one key holds many changes.
+
+    1. one survivor per (key, sequence), with a partial top-1 before the shuffle;
+    2. the sequence is cut into count-balanced granules by approximate
+       quantiles, so a hot key's changes fall into many granules;
+    3. the previous change of each survivor is looked up inside its
+       (key, granule); the first survivor of a granule takes the last change
+       of the key's preceding granule from a per-(key, granule) summary, which
+       has at most ``granules`` rows per key;
+    4. version numbers are the opens counted in earlier granules (summary
+       again) plus the running count inside the granule;
+    5. versions are aggregated per (key, version) with partial aggregation; each
+       opening row also hands its sequence to the version before it as that
+       version's ``valid_to``, so no step needs the whole key.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    keys = list(keys)
+    values = _value_columns(changes, keys, sequence, drop)
+    tracked = [c for c in values if c not in set(untracked)]
+    rest = orderable(changes, exclude=keys + [sequence] + list(tiebreak))
+    survivors = top_per_key(changes, keys + [sequence], greatest_first([*tiebreak, *rest]))
+    survivors = survivors.withColumn("__seq_n", _numeric_sequence(changes, sequence).cast("double"))
+
+    n = max(1, granules or 2 * changes.sparkSession.sparkContext.defaultParallelism)
+    bounds = []
+    if n > 1:
+        bounds = sorted(set(survivors.approxQuantile("__seq_n", [i / n for i in range(1, n)], 1.0 / (4 * n))))
+    if bounds:
+        survivors = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="__seq_n",
+                               outputCol="__g", handleInvalid="keep").transform(survivors)
+        survivors = survivors.withColumn("__g", F.col("__g").cast("int"))
+    else:
+        survivors = survivors.withColumn("__g", F.lit(0))
+
+    cell = [*keys, "__g"]
+    in_cell = Window.partitionBy(*[F.col(c) for c in cell]).orderBy(F.col(sequence).asc())
+    vals = F.struct(*[F.col(c).alias(c) for c in tracked]) if tracked else F.struct(F.lit(1).alias("_"))
+    fields = tracked or ["_"]
+
+    def differs(a, b):
+        out = F.lit(False)
+        for c in fields:
+            out = out | ~a.getField(c).eqNullSafe(b.getField(c))
+        return out
+
+    prev_in = F.lag(vals).over(in_cell)
+    marked = survivors.withColumns({
+        "__vals": vals,
+        "__first_in_cell": F.lag(F.col(sequence)).over(in_cell).isNull(),
+        "__opens_in": F.coalesce(differs(prev_in, vals), F.lit(True)).cast("long"),
+    })
+    # One row per (key, granule), at most ``granules`` rows per key: the first and
+    # last values of the cell and how many of its non-first rows open a version.
+    by_key = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("__g").asc())
+    summary = (marked.groupBy(*cell)
+                     .agg(F.min_by(F.col("__vals"), F.col(sequence)).alias("__first"),
+                          F.max_by(F.col("__vals"), F.col(sequence)).alias("__last"),
+                          F.sum(F.when(~F.col("__first_in_cell"), F.col("__opens_in")).otherwise(0))
+                           .alias("__inner_opens"))
+                     .withColumn("__prev_cell", F.lag("__last").over(by_key))
+                     .withColumn("__first_opens",
+                                 F.when(F.col("__prev_cell").isNull(), F.lit(1))
+                                  .otherwise(differs(F.col("__prev_cell"), F.col("__first")).cast("long")))
+                     .withColumn("__opens_before", F.coalesce(
+                         F.sum(F.col("__first_opens") + F.col("__inner_opens"))
+                          .over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                     .select(*cell, "__first_opens", "__opens_before"))
+    opens = F.when(F.col("__first_in_cell"), F.col("__first_opens")).otherwise(F.col("__opens_in"))
+    versioned = (marked.join(summary, cell, "left")
+                       .withColumn("__opens", opens)
+                       .withColumn("__version", F.col("__opens_before") + F.sum("__opens").over(
+                           in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return _close_versions(versioned, changes, keys, sequence, values, tracked, drop)
+
+
+def _close_versions(versioned: DataFrame, changes: DataFrame, keys: list[str], sequence: str,
+                    values: list[str], tracked: list[str], drop: Sequence[str]) -> DataFrame:
+    """Collapse numbered changes (``__version``, ``__opens``) into versions.
+
+    Each opening row also emits a marker for the version before it that
+    carries its sequence as that version's ``valid_to``; one aggregate per
+    (key, version), partially aggregated before its shuffle, then gives every
+    version without a self-join or a window over the whole key.
+    """
+    seq_type = changes.schema[sequence].dataType
+    own = F.struct(F.col("__version").alias("__v"), F.col(sequence).alias("__seq"),
+                   F.lit(None).cast(seq_type).alias("__next"),
+                   *[F.col(c).alias(c) for c in values])
+    marker = F.when(F.col("__opens") == 1, F.struct(
+        (F.col("__version") - 1).alias("__v"), F.lit(None).cast(seq_type).alias("__seq"),
+        F.col(sequence).alias("__next"),
+        *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in values]))
+    rows = versioned.select(*keys, F.inline(F.filter(F.array(own, marker), lambda x: x.isNotNull())))
+    aggs = [F.min_by(F.col(c), F.col("__seq")).alias(c) for c in tracked]
+    aggs += [F.max_by(F.col(c), F.col("__seq")).alias(c) for c in values if c not in set(tracked)]
+    aggs += [F.max("__seq").alias(sequence), F.min("__seq").alias("valid_from"),
+             F.min("__next").alias("valid_to")]
+    out = rows.groupBy(*keys, "__v").agg(*aggs).where(F.col("valid_from").isNotNull())
+    ordered = [c for c in changes.columns if c not in set(drop)]
+    return out.select(*ordered, "valid_from", "valid_to")

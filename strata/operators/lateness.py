@@ -67,8 +67,9 @@ def max_event_before(df: DataFrame, event_col: Column, arrival_col: str,
         splits = [float("-inf"), *bounds, float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol=_ARRIVAL_US, outputCol=_RANGE,
                               handleInvalid="keep").transform(instants)
+        bucketed = bucketed.withColumn(_RANGE, F.col(_RANGE).cast("int"))
     else:
-        bucketed = instants.withColumn(_RANGE, F.lit(0.0))
+        bucketed = instants.withColumn(_RANGE, F.lit(0))
     # One row per range (at most n): its greatest event time.  The exclusive
     # prefix over ranges is computed from these few numbers.
     per_range = sorted((r[0], r[1]) for r in bucketed.groupBy(_RANGE)
@@ -76,10 +77,10 @@ def max_event_before(df: DataFrame, event_col: Column, arrival_col: str,
     running = prior_max_us
     before_rows = []
     for rng, m in per_range:
-        before_rows.append((float(rng), running))
+        before_rows.append((int(rng), running))
         running = m if running is None else max(running, m)
-    before_range = spark.createDataFrame(before_rows or [(0.0, None)],
-                                         f"{_RANGE} double, __before_us long")
+    before_range = spark.createDataFrame(before_rows or [(0, None)],
+                                         f"{_RANGE} int, __before_us long")
     inside = Window.partitionBy(_RANGE).orderBy(_ARRIVAL_US).rowsBetween(Window.unboundedPreceding, -1)
     thresholds = (bucketed.withColumn("__inside", F.max("__m").over(inside))
                           .join(F.broadcast(before_range), _RANGE, "left")

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.operators.history import current_rows, reject_nulls, scd1, scd2
 from strata.plans.recipes import GoldRecipe
@@ -116,3 +117,21 @@ def test_random_feeds_any_split_equal_one_shot(spark, scratch):
         assert inc == got
         current = current_rows(flow.read()).groupBy("k").count().collect()
         assert all(r["count"] == 1 for r in current)
+
+
+def test_split_history_equals_single_pass_with_a_hot_key(spark):
+    """One key holds most changes; the balanced plan equals the by-key plan and brute force."""
+    rnd = random.Random(7)
+    rows = []
+    for i in range(400):
+        k = 1 if rnd.random() < 0.6 else rnd.choice([2, 3, 4, None])
+        rows.append((k, rnd.choice(["A", "B", "C", None]), rnd.randint(0, 300),
+                     T0 + dt.timedelta(minutes=rnd.randint(0, 500))))
+    feed = reject_nulls(spark.createDataFrame(rows, SCHEMA), ["k", "seq"])
+    key = lambda df: sorted(((r.k, r.v, r.seq, r.valid_from, r.valid_to) for r in df.collect()), key=repr)
+    split = key(scd2(feed, ["k"], "seq", split=True, granules=7))
+    assert split == key(scd2(feed, ["k"], "seq", split=False))
+    assert split == brute_scd2(rows)
+    untracked = scd2(feed.withColumn("u", F.col("seq") % 3), ["k"], "seq", untracked=["u"], granules=5)
+    single = scd2(feed.withColumn("u", F.col("seq") % 3), ["k"], "seq", untracked=["u"], split=False)
+    assert sorted(map(tuple, untracked.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
