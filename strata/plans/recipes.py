@@ -104,6 +104,8 @@ class GoldRecipe:
     rules: Mapping[str, str] = field(default_factory=dict)
     untracked: tuple[str, ...] = ()
     drop: tuple[str, ...] = (ARRIVAL,)
+    # Range-bucket width for keys that grow with time (None: hash buckets).
+    bucket_width: int | None = None
 
     def staged(self, df: DataFrame, rule_obs: Observation | None = None,
                reject_obs: Observation | None = None) -> DataFrame:
@@ -157,8 +159,10 @@ GOLD_RECIPES: Mapping[str, GoldRecipe] = {
     "track_changes": GoldRecipe("track_changes", ("track_id",), "updated_at", 2, _clean_tracks),
     "calendar_days": GoldRecipe("calendar_days", ("date_key",), "date", 2, _clean_dates),
     "artist_changes": GoldRecipe("artist_changes", ("artist_id",), "updated_at", 2, _clean_artists),
+    # Play ids grow with play time, so the fact is bucketed by id range: a
+    # batch of new plays rewrites only the newest buckets.
     "listens": GoldRecipe("listens", ("stream_id",), "stream_timestamp", 1, _clean_listens,
-                          drop=(ARRIVAL, RESCUE)),
+                          drop=(ARRIVAL, RESCUE), bucket_width=1 << 24),
 }
 
 
@@ -166,7 +170,7 @@ def users_untracked_country() -> GoldRecipe:
     """The user history with ``country`` untracked: its changes open no version."""
     base = GOLD_RECIPES["user_changes"]
     return GoldRecipe(base.table, base.keys, base.sequence, 2, base.clean, rules=base.rules,
-                      untracked=("country",))
+                      untracked=("country",), bucket_width=base.bucket_width)
 
 
 def utc_micros(text: str) -> int:

@@ -48,13 +48,24 @@ def landed_schema(spark: SparkSession, folder: str, saved: StructType | None) ->
     return merge_schemas(saved, current)
 
 
+def _orderable_scalar(df: DataFrame, column: str) -> bool:
+    return df.schema[column].dataType.typeName() in ("byte", "short", "integer", "long", "date")
+
+
 def _null_safe_anti(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose key (NULL-safe) is not in ``seen``.
 
-    Only the keys of the batch are looked up: the table's keys are first
-    semi-joined with the (smaller) batch keys, then the batch is anti-joined
-    with that match set.
+    Only the keys of the batch are looked up: for a single scalar key the
+    table is first restricted to the batch's key range (two numbers; Parquet
+    statistics of key-sorted files then skip everything outside it), its keys
+    are semi-joined with the batch keys, and the batch is anti-joined with
+    that match set.
     """
+    if len(keys) == 1 and _orderable_scalar(df, keys[0]):
+        k = keys[0]
+        lo, hi = df.agg(F.min(k), F.max(k)).collect()[0]
+        if lo is not None:
+            seen = seen.where(F.col(k).between(F.lit(lo), F.lit(hi)) | F.col(k).isNull())
     batch_keys = df.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
     table_keys = seen.select(*[F.col(k).alias(f"__s_{k}") for k in keys])
     matched = table_keys.join(
@@ -120,7 +131,7 @@ class SilverStream:
             elif self.policy == "lossless":
                 out = self._lossless(batch, batch_id)
             else:
-                out = self._first_seen(batch, batch_id)
+                out = self._first_seen(batch, batch_id).sortWithinPartitions(*self.recipe.keys)
             self.rows_written += self.table.publish(out, batch_id)
         finally:
             batch.unpersist()
