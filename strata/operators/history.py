@@ -85,7 +85,7 @@ def merge_scd1(target: DataFrame, changes: DataFrame, keys: Sequence[str], seque
 
 def scd2(changes: DataFrame, keys: Sequence[str], sequence: str,
          tiebreak: Sequence[str] = ("landed_at",), untracked: Sequence[str] = (),
-         drop: Sequence[str] = ("landed_at",), split: bool = True,
+         drop: Sequence[str] = ("landed_at",), split: bool | str = "auto",
          granules: int | None = None) -> DataFrame:
     """Type 2 history of a change feed (see module doc).
 
@@ -93,16 +93,29 @@ def scd2(changes: DataFrame, keys: Sequence[str], sequence: str,
     ``valid_from`` and ``valid_to`` typed like ``sequence``.  Rows with a NULL
     key or sequence must be rejected beforehand.
 
-    With ``split`` (the default) no step is partitioned by the key alone, so a
-    key holding a large share of all changes is spread over many tasks (see
-    ``scd2_split``).  ``split=False`` uses one exchange on the key, the
-    cheaper plan when no key is hot.
+    ``split=True`` partitions no step by the key alone, so a key holding a
+    large share of all changes is spread over many tasks (``scd2_split``);
+    ``split=False`` uses one exchange on the key (``scd2_by_key``), the cheaper
+    plan when no key is hot.  ``"auto"`` measures the hottest key's share of
+    the changes with one aggregate and splits when that key would hold more
+    than twice a task's fair share.
     """
+    if split == "auto":
+        split = hot_key_share(changes, keys) > 1.0 / (2 * changes.sparkSession.sparkContext.defaultParallelism)
     if split and _numeric_sequence(changes, sequence) is not None:
         return scd2_split(changes, keys, sequence, tiebreak, untracked, drop, granules)
     return scd2_by_key(changes, keys, sequence, tiebreak, untracked, drop)
 
 
+def hot_key_share(df: DataFrame, keys: Sequence[str]) -> float:
+    """The largest share of rows that a single key holds (0 for an empty frame).
+
+    A per-key count with map-side partial aggregation; two numbers reach the driver.
+    """
+    row = df.groupBy(*keys).count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).collect()[0]
+    return 0.0 if not row["n"] else row["m"] / row["n"]
+
+
 def scd2_by_key(changes: DataFrame, keys: Sequence[str], sequence: str,
                 tiebreak: Sequence[str] = ("landed_at",), untracked: Sequence[str] = (),
                 drop: Sequence[str] = ("landed_at",)) -> DataFrame:

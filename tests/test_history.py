@@ -135,3 +135,14 @@ def test_split_history_equals_single_pass_with_a_hot_key(spark):
     untracked = scd2(feed.withColumn("u", F.col("seq") % 3), ["k"], "seq", untracked=["u"], granules=5)
     single = scd2(feed.withColumn("u", F.col("seq") % 3), ["k"], "seq", untracked=["u"], split=False)
     assert sorted(map(tuple, untracked.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
+
+
+def test_auto_plan_detects_a_hot_key(spark):
+    from strata.operators.history import hot_key_share
+    rows = [(1 if i % 3 else 2, "A", i, T0) for i in range(90)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert abs(hot_key_share(df, ["k"]) - 60 / 90) < 1e-9
+    even = spark.createDataFrame([(i, "A", 1, T0) for i in range(50)], SCHEMA)
+    assert hot_key_share(even, ["k"]) == 1 / 50
+    auto = scd2(df, ["k"], "seq")
+    assert sorted(map(tuple, auto.collect())) == sorted(map(tuple, scd2(df, ["k"], "seq", split=False).collect()))
