@@ -7,7 +7,6 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions.case import case_all_strings, case_by_map
 from strata.functions.event_time import with_event_time

@@ -1,10 +1,17 @@
 """Native streaming dedup with bounded state.
 
-``dropDuplicatesWithinWatermark`` keeps the first row seen per key and forgets
-the key once the watermark passes its first event time plus the delay, so
-the state store holds only recent keys.  Rows with a NULL event time cannot
-be placed against the watermark and are left out.  Output goes to a Parquet
-file sink, whose commit log makes each micro-batch visible exactly once.
+Two forms, both evicting state once the watermark passes:
+
+* ``within_watermark``: ``dropDuplicatesWithinWatermark(keys)`` keeps the
+  first row seen per key and forgets the key once the watermark passes its
+  first event time plus the delay;
+* ``key_and_time``: ``dropDuplicates(keys + [event time])`` keeps the first
+  row per key and event time; a correction with a new time is a new row.
+
+Rows with a NULL event time cannot be placed against the watermark and are
+left out.  Output goes to a Parquet file sink, whose commit log makes each
+micro-batch visible exactly once.  Unlike the silver streams, the late cutoff
+moves only between micro-batches, as Spark's watermark does.
 """
 
 from __future__ import annotations
@@ -23,17 +30,22 @@ EVENT = "__event_time"
 
 
 def dedup_within_watermark(spark: SparkSession, source: str, output: str, keys: Sequence[str],
-                           event_col: str, delay: str = "1 hour") -> None:
+                           event_col: str, delay: str = "1 hour", mode: str = "within_watermark") -> None:
     """One run (``availableNow``) of the dedup stream from ``source`` into ``output``."""
+    if mode not in ("within_watermark", "key_and_time"):
+        raise ValueError("mode must be 'within_watermark' or 'key_and_time'")
     ensure_utc(spark)
     if not files.has_data_files(spark, source):
         return
     schema = landed_schema(spark, source, None)
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
     timed = stream.withColumn(EVENT, event_time_column(stream, event_col)).where(F.col(EVENT).isNotNull())
-    deduped = (timed.withWatermark(EVENT, delay)
-                    .dropDuplicatesWithinWatermark(list(keys))
-                    .drop(EVENT))
+    watermarked = timed.withWatermark(EVENT, delay)
+    if mode == "within_watermark":
+        deduped = watermarked.dropDuplicatesWithinWatermark(list(keys))
+    else:
+        deduped = watermarked.dropDuplicates([*keys, EVENT])
+    deduped = deduped.drop(EVENT)
     query = (deduped.writeStream.format("parquet").outputMode("append")
              .option("path", f"{output.rstrip('/')}/data")
              .option("checkpointLocation", f"{output.rstrip('/')}/_checkpoint")

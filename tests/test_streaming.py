@@ -77,3 +77,26 @@ def test_all_folders_skip_cursors_and_pass_unknown_through(spark, scratch):
     assert counts == {"other": 1, "user_changes": 1}
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/silver/user_changes/data").first().user_name == "ANA"
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/silver/other/data").first().s == "raw"
+
+
+def test_native_dedup_forms_bound_state(spark, scratch):
+    import datetime as dt
+    from strata.streaming.dedup import dedup_within_watermark, read_sink
+    t = dt.datetime(2026, 1, 1, 10)
+    run1 = [(1, t, "a"), (1, t, "copy"), (2, t + dt.timedelta(hours=2), "b")]
+    run2 = [(1, t + dt.timedelta(minutes=5), "fix"), (3, None, "nulltime"), (4, t + dt.timedelta(hours=3), "c")]
+    schema = "k long, ts timestamp, v string"
+    for mode in ("within_watermark", "key_and_time"):
+        land, out = f"{scratch}/{mode}/landing", f"{scratch}/{mode}/out"
+        spark.createDataFrame(run1, schema).write.parquet(f"{land}/run_0")
+        dedup_within_watermark(spark, land, out, ["k"], "ts", mode=mode)
+        spark.createDataFrame(run2, schema).write.parquet(f"{land}/run_1")
+        dedup_within_watermark(spark, land, out, ["k"], "ts", mode=mode)
+        rows = read_sink(spark, out).collect()
+        by_key = {}
+        for r in rows:
+            by_key.setdefault(r.k, []).append(r.v)
+        # Key 1: one of the two equal-time copies; its correction arrives after the
+        # watermark (2 h - 1 h) passed its time, so it is dropped as late.
+        assert len(by_key[1]) == 1 and by_key[1][0] in ("a", "copy")
+        assert by_key[2] == ["b"] and by_key[4] == ["c"] and 3 not in by_key
