@@ -6,6 +6,8 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.case import case_all_strings, case_by_map
@@ -19,7 +21,8 @@ from strata.operators.star import JoinSpec, star_join
 from strata.plans.recipes import (ARRIVAL, GOLD_RECIPES, LATENESS, SILVER_RECIPES, USER_RULES,
                                   lit_utc, silver_batch, silver_latest_batch,
                                   users_untracked_country)
-from strata.session import ensure_utc
+from strata.session import ensure_utc, new_work_dir
+from strata.sources import files
 from strata.sources.tables import read_table
 
 
@@ -100,10 +103,11 @@ def silver_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return silver_batch(_read(spark, data_dir, table), SILVER_RECIPES[table])
 
 
-def silver_tracks_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver tracks rebuilt in batch: the latest change per track wins."""
-    return silver_latest_batch(_read(spark, data_dir, "track_changes"),
-                               SILVER_RECIPES["track_changes"], "updated_at")
+def silver_tracks_latest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Silver tracks rebuilt in batch (the latest change per track wins), overwritten in one write."""
+    rebuilt = silver_latest_batch(_read(spark, data_dir, "track_changes"),
+                                  SILVER_RECIPES["track_changes"], "updated_at")
+    return write_table(spark, rebuilt, out or f"{new_work_dir(spark, 'silver')}/track_changes")
 
 
 def users_passing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,33 +118,49 @@ def users_passing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold
 
 def gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Gold history (type 2) or latest rows (type 1) of ``table``'s change feed."""
+    """Gold history (type 2) or latest rows (type 1) of ``table``'s change feed (not written)."""
     return GOLD_RECIPES[table].build(_read(spark, data_dir, table))
 
 
+def write_table(spark: SparkSession, df: DataFrame, path: str, metrics: dict | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` in one write (plus its metrics file); the written table."""
+    df.write.mode("overwrite").parquet(path)
+    if metrics is not None:
+        files.write_text(spark, f"{path}/_metrics.json", json.dumps(metrics))
+    return spark.read.parquet(path)
+
+
+def build_gold_table(spark: SparkSession, data_dir: str, table: str, out: str | None = None) -> DataFrame:
+    """Build and write the gold table of ``table``; rule failures and rejects go to ``_metrics.json``."""
+    recipe = GOLD_RECIPES[table]
+    source = _read(spark, data_dir, table)
+    path = out or f"{new_work_dir(spark, 'gold')}/{table}"
+    return write_table(spark, recipe.build(source), path, recipe.staging_counts(source))
+
+
 def gold_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold user history (type 2) after the user rules."""
-    return gold_table(spark, data_dir, "user_changes")
+    """Gold user history (type 2) after the user rules, written with its counts."""
+    return build_gold_table(spark, data_dir, "user_changes")
 
 
 def gold_tracks_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold track history (type 2) of the cleaned track feed."""
-    return gold_table(spark, data_dir, "track_changes")
+    """Gold track history (type 2) of the cleaned track feed, written with its counts."""
+    return build_gold_table(spark, data_dir, "track_changes")
 
 
 def gold_dates_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold date dimension (type 2, sequenced by date)."""
-    return gold_table(spark, data_dir, "calendar_days")
+    """Gold date dimension (type 2, sequenced by date), written."""
+    return build_gold_table(spark, data_dir, "calendar_days")
 
 
 def gold_artists_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold artist history (type 2) with upper-cased country."""
-    return gold_table(spark, data_dir, "artist_changes")
+    """Gold artist history (type 2) with upper-cased country, written."""
+    return build_gold_table(spark, data_dir, "artist_changes")
 
 
 def gold_plays_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold plays fact (type 1): the latest version of each play."""
-    return gold_table(spark, data_dir, "listens")
+    """Gold plays fact (type 1): the latest version of each play, written with its counts."""
+    return build_gold_table(spark, data_dir, "listens")
 
 
 def users_history_untracked_country(spark: SparkSession, data_dir: str) -> DataFrame:

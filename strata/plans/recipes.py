@@ -130,6 +130,26 @@ class GoldRecipe:
               reject_obs: Observation | None = None) -> DataFrame:
         return self.apply(self.staged(df, rule_obs, reject_obs))
 
+    def staging_counts(self, df: DataFrame) -> dict:
+        """Rows seen, rows failing each rule and rows rejected for a NULL key or sequence.
+
+        One global aggregate (partial per partition); a handful of numbers
+        reach the driver.
+        """
+        cleaned = self.clean(df)
+        passes = F.lit(True)
+        aggs = [F.count(F.lit(1)).alias("rows_seen")]
+        for name, predicate in self.rules.items():
+            ok = F.coalesce(F.expr(predicate), F.lit(False))
+            passes = passes & ok
+            aggs.append(F.count_if(~ok).alias(f"failed_{name}"))
+        null_key = F.lit(False)
+        for c in [*self.keys, self.sequence]:
+            null_key = null_key | F.col(c).isNull()
+        aggs.append(F.count_if(passes & null_key).alias("rejected_rows"))
+        row = cleaned.agg(*aggs).collect()[0].asDict()
+        return {k: int(v or 0) for k, v in row.items()}
+
 
 def _clean_users(df: DataFrame) -> DataFrame:
     return drop_columns(change_case(df, ["user_name"]), [RESCUE])

@@ -100,3 +100,16 @@ def test_native_dedup_forms_bound_state(spark, scratch):
         # watermark (2 h - 1 h) passed its time, so it is dropped as late.
         assert len(by_key[1]) == 1 and by_key[1][0] in ("a", "copy")
         assert by_key[2] == ["b"] and by_key[4] == ["c"] and 3 not in by_key
+
+
+def test_staging_stream_drops_and_counts_rule_failures(spark, scratch):
+    import datetime as dt
+    from strata.streaming.staging import RuleStream
+    rows = [(1, "A", dt.datetime(2026, 1, 1)), (None, "B", dt.datetime(2026, 1, 1))]
+    spark.createDataFrame(rows, "user_id long, user_name string, updated_at timestamp") \
+        .write.parquet(f"{scratch}/silver/run_0")
+    staging = RuleStream(spark, f"{scratch}/silver", f"{scratch}/staging", {"rule1": "user_id is not NULL"})
+    staging.run()
+    staging.run()
+    assert [r.user_id for r in staging.read().collect()] == [1]
+    assert staging.batch_counts() == [{"batch_id": 0, "rows_seen": 2, "failed_rule1": 1}]
