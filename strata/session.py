@@ -22,6 +22,31 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, executor_memory_gb: int = 16,
+                 cores_per_executor: int = 4) -> dict[str, str]:
+    """Settings for a large cluster, sized from its total executor cores.
+
+    Shuffle partitions start at three per core and adaptive execution merges
+    small ones toward 128 MB (less when a core's share of executor memory is
+    under 1 GB), so a partition fits comfortably in a task's memory; scans split files at 256 MB; a dimension is
+    broadcast only when its measured size is under 64 MB, else it stays a
+    sort-merge join; a shuffle partition five times the median and over
+    256 MB counts as skewed and is split.
+    """
+    per_core_mb = executor_memory_gb * 1024 // max(1, cores_per_executor)
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{max(16, min(128, per_core_mb // 8))}m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "strata",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above."""
