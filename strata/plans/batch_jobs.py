@@ -23,6 +23,7 @@ from strata.plans.recipes import (ARRIVAL, GOLD_RECIPES, LATENESS, SILVER_RECIPE
                                   users_untracked_country)
 from strata.session import ensure_utc, new_work_dir
 from strata.sources import files
+from strata.sources.cursor import run_stamp
 from strata.sources.tables import read_table
 
 
@@ -123,11 +124,25 @@ def gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str, metrics: dict | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` in one write (plus its metrics file); the written table."""
-    df.write.mode("overwrite").parquet(path)
+    """Rebuild the table at ``path`` in one write; returns the written rows.
+
+    Each rebuild lands as a new version folder ``<path>/v_<run time>`` (with
+    its ``_metrics.json``); the newest version is the table, and nothing older
+    is deleted.
+    """
+    target = f"{path.rstrip('/')}/v_{run_stamp()}"
+    df.write.mode("errorifexists").parquet(target)
     if metrics is not None:
-        files.write_text(spark, f"{path}/_metrics.json", json.dumps(metrics))
-    return spark.read.parquet(path)
+        files.write_text(spark, f"{target}/_metrics.json", json.dumps(metrics))
+    return spark.read.parquet(target)
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version written by ``write_table`` at ``path``."""
+    versions = [v for v in files.list_dirs(spark, path) if v.startswith("v_")]
+    if not versions:
+        raise FileNotFoundError(f"no table version below {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 
 
 def build_gold_table(spark: SparkSession, data_dir: str, table: str, out: str | None = None) -> DataFrame:

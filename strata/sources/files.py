@@ -65,26 +65,28 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file (schema, state, cursor, commit marker) atomically.
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small control file (schema, state, cursor, commit marker) once, atomically.
 
-    The text is written to a hidden sibling and renamed into place, replacing
-    an older file of the same name.
+    The text goes to a hidden sibling that is renamed into place.  Control
+    files are never replaced: when ``path`` already exists (a replayed batch
+    writing the same content) nothing is written and False is returned.
     """
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_tmp_{p.getName()}_{uuid.uuid4().hex[:8]}")
     fs.mkdirs(p.getParent())
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     if not fs.rename(tmp, p):
         fs.delete(tmp, False)
-        raise RuntimeError(f"could not write {path}")
+        return False
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

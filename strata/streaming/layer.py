@@ -41,16 +41,26 @@ class BatchTable:
         self.data = f"{self.path}/data"
 
     # -- schema
+    def _schema_versions(self) -> list[int]:
+        names = files.list_files(self.spark, f"{self.path}/_schema")
+        return sorted(int(n[len("v_"):-len(".json")]) for n in names if n.startswith("v_") and n.endswith(".json"))
+
     def schema(self) -> StructType | None:
-        text = files.read_text(self.spark, f"{self.path}/_schema.json")
-        return StructType.fromJson(json.loads(text)) if text else None
+        """The newest declared schema (each widening adds a version file)."""
+        versions = self._schema_versions()
+        if not versions:
+            return None
+        text = files.read_text(self.spark, f"{self.path}/_schema/v_{versions[-1]:06d}.json")
+        return StructType.fromJson(json.loads(text))
 
     def widen(self, schema: StructType) -> StructType:
         """Merge ``schema`` into the declared schema (new columns are added)."""
+        versions = self._schema_versions()
         old = self.schema()
         merged = merge_schemas(old, schema)
         if old is None or merged.json() != old.json():
-            files.write_text(self.spark, f"{self.path}/_schema.json", merged.json())
+            nxt = (versions[-1] + 1) if versions else 1
+            files.write_text(self.spark, f"{self.path}/_schema/v_{nxt:06d}.json", merged.json())
         return merged
 
     # -- batches

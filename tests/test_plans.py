@@ -11,14 +11,14 @@ def _plan(df) -> str:
 
 
 def test_no_python_evaluation_in_batch_jobs(spark, sf_small):
-    for job in (J.plays_star_current, J.on_time_listens, J.gold_users_history, J.listen_distance_km,
+    for job in (J.plays_star_current, J.on_time_listens, J.users_current, J.listen_distance_km,
                 J.silver_tracks_latest, J.user_rule_counts):
         plan = _plan(job(spark, sf_small))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
 
 
 def test_type1_fact_has_partial_top1_and_pruned_scan(spark, sf_small):
-    plan = J.gold_plays_latest(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    plan = J.gold_table(spark, sf_small, "listens")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(stream_id), IsNotNull(stream_timestamp)]" in plan
     assert plan.count("Exchange hashpartitioning") == 1
