@@ -1,4 +1,7 @@
-"""Column helpers and small operators on tables built in the test."""
+"""Column helpers and small operators on tables built in the test.
+
+All rows here (names, ids, durations) are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Type 1 and type 2 history: the step sequence, random splits, brute force."""
+"""Type 1 and type 2 history: the step sequence, random splits, brute force.
+
+The change feeds here are made up for the tests.
+"""
 
 from __future__ import annotations
 

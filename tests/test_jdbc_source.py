@@ -1,6 +1,7 @@
 """Cursor extract over JDBC, against an embedded in-memory Derby database.
 
 Derby runs inside the Spark JVM here: no server is started and no port opened.
+The user rows written to it are made up for the test.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""The late-row rule against a brute-force evaluation on generated rows."""
+"""The late-row rule against a brute-force evaluation on generated rows.
+
+The rows are generated for the tests from a fixed seed; they are not real plays.
+"""
 
 from __future__ import annotations
 

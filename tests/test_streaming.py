@@ -1,4 +1,7 @@
-"""Silver streams across restarts, schema growth, lossless mode, folder discovery."""
+"""Silver streams across restarts, schema growth, lossless mode, folder discovery.
+
+Besides the odd-row tables, the small rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
