@@ -70,14 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that need scratch tables or checkpoints write below it.  When the
-    setting is absent (a local test session) a fresh folder is created and
-    registered so that later calls agree.
+    setting is absent, a local session gets a fresh folder (registered so that
+    later calls agree); a cluster session is refused, since a machine-local
+    folder would not survive the loss of that machine.
     """
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return str(path)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="strata-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
