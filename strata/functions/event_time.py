@@ -57,3 +57,36 @@ def with_event_time(df: DataFrame, column: str, name: str = "event_time",
                     text_format: str = DEFAULT_TEXT_FORMAT, epoch_unit: str = "millis") -> DataFrame:
     """``df`` plus an event-time column ``name`` derived from ``column``."""
     return df.withColumn(name, event_time_column(df, column, text_format, epoch_unit))
+
+
+def watermark_in_place(df: DataFrame, column: str, delay: str, text_format: str = DEFAULT_TEXT_FORMAT,
+                       epoch_unit: str = "millis") -> tuple[DataFrame, str | None]:
+    """Set a watermark on ``column``'s event time without losing the original values.
+
+    A timestamp column takes the watermark directly.  Any other column is
+    replaced by its event time, with the original kept in a copy; call
+    ``restore_original`` after the stateful step.  The watermark must sit on
+    a column that stays referenced after the stateful operator: a derived
+    column dropped right after it is pruned away, and late rows then pass.
+    """
+    field = next((f for f in df.schema.fields if f.name == column), None)
+    if field is None:
+        raise ValueError(f"column {column!r} not found")
+    if isinstance(field.dataType, TimestampType):
+        return df.withWatermark(column, delay), None
+    copy = f"__original_{column}"
+    event = event_time_column(df, column, text_format, epoch_unit)
+    replaced = df.withColumn(copy, F.col(column)).withColumn(column, event)
+    return replaced.withWatermark(column, delay), copy
+
+
+def restore_original(df: DataFrame, column: str, copy: str | None, original_type) -> DataFrame:
+    """Put back the original values of a column set up by ``watermark_in_place``.
+
+    ``coalesce(copy, event time)`` equals the original exactly (the event time
+    is NULL wherever the original is) and keeps the watermark column in use.
+    """
+    if copy is None:
+        return df
+    restored = F.coalesce(F.col(copy), F.col(column).cast(original_type))
+    return df.withColumn(column, restored).drop(copy)

@@ -21,13 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.event_time import event_time_column
+from strata.functions.event_time import event_time_column, restore_original, watermark_in_place
 from strata.session import ensure_utc
 from strata.sources import files
 from strata.streaming.silver import landed_schema
 
-EVENT = "__event_time"
-
 
 def dedup_within_watermark(spark: SparkSession, source: str, output: str, keys: Sequence[str],
                            event_col: str, delay: str = "1 hour", mode: str = "within_watermark") -> None:
@@ -39,13 +37,14 @@ def dedup_within_watermark(spark: SparkSession, source: str, output: str, keys:
         return
     schema = landed_schema(spark, source, None)
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
-    timed = stream.withColumn(EVENT, event_time_column(stream, event_col)).where(F.col(EVENT).isNotNull())
-    watermarked = timed.withWatermark(EVENT, delay)
+    original_type = stream.schema[event_col].dataType
+    timed = stream.where(event_time_column(stream, event_col).isNotNull())
+    watermarked, copy = watermark_in_place(timed, event_col, delay)
     if mode == "within_watermark":
         deduped = watermarked.dropDuplicatesWithinWatermark(list(keys))
     else:
-        deduped = watermarked.dropDuplicates([*keys, EVENT])
-    deduped = deduped.drop(EVENT)
+        deduped = watermarked.dropDuplicates([*keys, event_col])
+    deduped = restore_original(deduped, event_col, copy, original_type)
     query = (deduped.writeStream.format("parquet").outputMode("append")
              .option("path", f"{output.rstrip('/')}/data")
              .option("checkpointLocation", f"{output.rstrip('/')}/_checkpoint")

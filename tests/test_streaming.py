@@ -87,7 +87,8 @@ def test_native_dedup_forms_bound_state(spark, scratch):
     from strata.streaming.dedup import dedup_within_watermark, read_sink
     t = dt.datetime(2026, 1, 1, 10)
     run1 = [(1, t, "a"), (1, t, "copy"), (2, t + dt.timedelta(hours=2), "b")]
-    run2 = [(1, t + dt.timedelta(minutes=5), "fix"), (3, None, "nulltime"), (4, t + dt.timedelta(hours=3), "c")]
+    run2 = [(1, t + dt.timedelta(minutes=5), "fix"), (3, None, "nulltime"), (4, t + dt.timedelta(hours=3), "c"),
+            (5, t, "late")]
     schema = "k long, ts timestamp, v string"
     for mode in ("within_watermark", "key_and_time"):
         land, out = f"{scratch}/{mode}/landing", f"{scratch}/{mode}/out"
@@ -103,6 +104,8 @@ def test_native_dedup_forms_bound_state(spark, scratch):
         # watermark (2 h - 1 h) passed its time, so it is dropped as late.
         assert len(by_key[1]) == 1 and by_key[1][0] in ("a", "copy")
         assert by_key[2] == ["b"] and by_key[4] == ["c"] and 3 not in by_key
+        # Key 5 is new but at or before the watermark (11:00): late, dropped.
+        assert 5 not in by_key
 
 
 def test_staging_stream_drops_and_counts_rule_failures(spark, scratch):
