@@ -124,17 +124,15 @@ class SilverStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.published(batch_id):
             return
-        batch.persist()
-        try:
-            if self.recipe is None and self.policy != "lossless":
-                out = batch
-            elif self.policy == "lossless":
-                out = self._lossless(batch, batch_id)
-            else:
-                out = self._first_seen(batch, batch_id).sortWithinPartitions(*self.recipe.keys)
-            self.rows_written += self.table.publish(out, batch_id)
-        finally:
-            batch.unpersist()
+        # The batch is not cached: a first run sees the whole backlog, and the
+        # small jobs (range bounds, key range) read only one or two columns.
+        if self.recipe is None and self.policy != "lossless":
+            out = batch
+        elif self.policy == "lossless":
+            out = self._lossless(batch, batch_id)
+        else:
+            out = self._first_seen(batch, batch_id).sortWithinPartitions(*self.recipe.keys)
+        self.rows_written += self.table.publish(out, batch_id)
 
     # -- one run
     def run(self, trigger_once: bool = False) -> int:
