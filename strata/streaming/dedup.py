@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from strata.functions.event_time import event_time_column, restore_original, watermark_in_place
 from strata.session import ensure_utc
 from strata.sources import files
-from strata.streaming.silver import landed_schema
+from strata.streaming.layer import BatchTable
+from strata.streaming.silver import read_schema_for_run
 
 
 def dedup_within_watermark(spark: SparkSession, source: str, output: str, keys: Sequence[str],
@@ -35,7 +36,7 @@ def dedup_within_watermark(spark: SparkSession, source: str, output: str, keys:
     ensure_utc(spark)
     if not files.has_data_files(spark, source):
         return
-    schema = landed_schema(spark, source, None)
+    schema = read_schema_for_run(spark, source, BatchTable(spark, f"{output.rstrip('/')}/_checkpoint_read"))
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
     original_type = stream.schema[event_col].dataType
     timed = stream.where(event_time_column(stream, event_col).isNotNull())

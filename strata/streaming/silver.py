@@ -48,6 +48,34 @@ def landed_schema(spark: SparkSession, folder: str, saved: StructType | None) ->
     return merge_schemas(saved, current)
 
 
+def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable) -> StructType:
+    """The stream's read schema: the saved one widened by folders landed since the last run.
+
+    Only the footers of new landed folders are read, so a run costs what has
+    arrived, not the whole history.  The names of merged folders are kept
+    with the saved schema (one small file per run).
+    """
+    saved = store.schema()
+    folders = [n for n in files.list_dirs(spark, source) if not n.startswith(("_", "."))]
+    if saved is None or not folders:
+        schema = landed_schema(spark, source, saved)
+    else:
+        seen = set()
+        for i in store.state_ids():
+            seen.update((store.load_state(i) or {}).get("folders", []))
+        fresh = [f"{source.rstrip('/')}/{n}" for n in folders if n not in seen]
+        schema = saved
+        if fresh:
+            current = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+                       .parquet(*fresh).schema)
+            schema = merge_schemas(saved, current)
+    store.widen(schema)
+    if folders:
+        run = (store.state_ids() or [0])[-1] + 1
+        store.save_state(run, {"folders": folders})
+    return schema
+
+
 def _orderable_scalar(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() in ("byte", "short", "integer", "long", "date")
 
@@ -140,9 +168,7 @@ class SilverStream:
         ensure_utc(self.spark)
         if not files.has_data_files(self.spark, self.source):
             return 0
-        saved = _read_schema(self.spark, self.checkpoint)
-        schema = landed_schema(self.spark, self.source, saved)
-        _save_schema(self.spark, self.checkpoint, schema)
+        schema = read_schema_for_run(self.spark, self.source, BatchTable(self.spark, f"{self.checkpoint}/read"))
         stream = (self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
                   .parquet(self.source))
         writer = (stream.writeStream.foreachBatch(self.handle)
@@ -159,14 +185,6 @@ class SilverStream:
         return out.drop(FINGERPRINT) if FINGERPRINT in out.columns else out
 
 
-def _read_schema(spark: SparkSession, checkpoint: str) -> StructType | None:
-    return BatchTable(spark, f"{checkpoint}/read").schema()
-
-
-def _save_schema(spark: SparkSession, checkpoint: str, schema: StructType) -> None:
-    BatchTable(spark, f"{checkpoint}/read").widen(schema)
-
-
 def landed_folders(spark: SparkSession, bronze_root: str) -> list[str]:
     """Landed table folders: every sub-folder except cursor and hidden ones."""
     return [n for n in files.list_dirs(spark, bronze_root)

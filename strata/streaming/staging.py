@@ -18,7 +18,7 @@ from strata.operators.quality import all_rules, rule_column
 from strata.session import ensure_utc
 from strata.sources import files
 from strata.streaming.layer import BatchTable
-from strata.streaming.silver import landed_schema
+from strata.streaming.silver import read_schema_for_run
 
 
 @dataclass
@@ -46,7 +46,7 @@ class RuleStream:
         ensure_utc(self.spark)
         if not files.has_data_files(self.spark, self.source):
             return
-        schema = landed_schema(self.spark, self.source, None)
+        schema = read_schema_for_run(self.spark, self.source, BatchTable(self.spark, f"{self.checkpoint}/read"))
         stream = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(self.source)
         query = (stream.writeStream.foreachBatch(self.handle)
                  .option("checkpointLocation", f"{self.checkpoint}/stream")
