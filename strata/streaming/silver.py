@@ -57,22 +57,22 @@ def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable) ->
     """
     saved = store.schema()
     folders = [n for n in files.list_dirs(spark, source) if not n.startswith(("_", "."))]
+    seen = set()
+    for i in store.state_ids():
+        seen.update((store.load_state(i) or {}).get("folders", []))
+    fresh = [n for n in folders if n not in seen]
     if saved is None or not folders:
         schema = landed_schema(spark, source, saved)
+    elif fresh:
+        current = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+                   .parquet(*[f"{source.rstrip('/')}/{n}" for n in fresh]).schema)
+        schema = merge_schemas(saved, current)
     else:
-        seen = set()
-        for i in store.state_ids():
-            seen.update((store.load_state(i) or {}).get("folders", []))
-        fresh = [f"{source.rstrip('/')}/{n}" for n in folders if n not in seen]
         schema = saved
-        if fresh:
-            current = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-                       .parquet(*fresh).schema)
-            schema = merge_schemas(saved, current)
     store.widen(schema)
-    if folders:
+    if fresh:
         run = (store.state_ids() or [0])[-1] + 1
-        store.save_state(run, {"folders": folders})
+        store.save_state(run, {"folders": fresh})
     return schema
 
 
@@ -80,18 +80,20 @@ def _orderable_scalar(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() in ("byte", "short", "integer", "long", "date")
 
 
-def _null_safe_anti(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
+def _null_safe_anti(df: DataFrame, seen: DataFrame, keys: list[str],
+                    key_source: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` whose key (NULL-safe) is not in ``seen``.
 
     Only the keys of the batch are looked up: for a single scalar key the
-    table is first restricted to the batch's key range (two numbers; Parquet
-    statistics of key-sorted files then skip everything outside it), its keys
-    are semi-joined with the batch keys, and the batch is anti-joined with
-    that match set.
+    table is first restricted to the batch's key range (two numbers taken
+    from ``key_source``, the raw batch, which holds every key of ``df``;
+    Parquet statistics of key-sorted files then skip everything outside it),
+    its keys are semi-joined with the batch keys, and the batch is
+    anti-joined with that match set.
     """
     if len(keys) == 1 and _orderable_scalar(df, keys[0]):
         k = keys[0]
-        lo, hi = df.agg(F.min(k), F.max(k)).collect()[0]
+        lo, hi = (key_source if key_source is not None else df).agg(F.min(k), F.max(k)).collect()[0]
         if lo is not None:
             seen = seen.where(F.col(k).between(F.lit(lo), F.lit(hi)) | F.col(k).isNull())
     batch_keys = df.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
@@ -135,7 +137,9 @@ class SilverStream:
         self.table.save_state(batch_id, {"max_event_us": new_max})
         on_time = flagged.where(~F.col("__late")).drop("__late")
         first = first_per_key(on_time, list(recipe.keys), self.arrival)
-        fresh = _null_safe_anti(first, self.table.read(), list(recipe.keys)) if self.table.schema() else first
+        if self.table.schema() is not None:
+            first = _null_safe_anti(first, self.table.read(), list(recipe.keys), key_source=prepared)
+        fresh = first
         return recipe.finish(fresh)
 
     def _lossless(self, batch: DataFrame, batch_id: int) -> DataFrame:
