@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions.event_time import event_time_column, restore_original, watermark_in_place
 from strata.session import ensure_utc
