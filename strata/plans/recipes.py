@@ -52,8 +52,14 @@ class SilverRecipe:
     upper: tuple[str, ...]
     prepare: Callable[[DataFrame], DataFrame] | None = None
     drop: tuple[str, ...] = (RESCUE,)
+    # Hash-partition by the key before the dedup.  Off by default: the dedup
+    # already shuffles by key, so this only adds a second exchange; it can
+    # help when the preparation step is expensive and should run after it.
+    repartition_by_key: bool = False
 
     def prepared(self, df: DataFrame) -> DataFrame:
+        if self.repartition_by_key:
+            df = df.repartition(*self.keys)
         return self.prepare(df) if self.prepare else df
 
     def finish(self, df: DataFrame) -> DataFrame:

@@ -119,3 +119,23 @@ def test_staging_stream_drops_and_counts_rule_failures(spark, scratch):
     staging.run()
     assert [r.user_id for r in staging.read().collect()] == [1]
     assert staging.batch_counts() == [{"batch_id": 0, "rows_seen": 2, "failed_rule1": 1}]
+
+
+def test_catalog_table_widens_on_reregistration(spark, scratch):
+    from strata.sources.catalog import create_database, register_folder_table
+    spark.createDataFrame([(1,)], "a int").write.parquet(f"{scratch}/t/run_0")
+    create_database(spark, "layer_test", f"{scratch}/catalog/layer_test.db")
+    assert register_folder_table(spark, "layer_test", "t", f"{scratch}/t")
+    spark.createDataFrame([(2, "x")], "a int, b string").write.parquet(f"{scratch}/t/run_1")
+    register_folder_table(spark, "layer_test", "t", f"{scratch}/t")
+    rows = sorted(tuple(r) for r in spark.sql("SELECT a, b FROM layer_test.t").collect())
+    assert rows == [(1, None), (2, "x")]
+
+
+def test_opt_in_repartition_gives_the_same_silver_rows(spark, data_root):
+    from dataclasses import replace
+    from strata.plans.recipes import silver_batch
+    users = spark.read.parquet(f"{data_root / 'odd'}/user_changes.parquet")
+    plain = silver_batch(users, SILVER_RECIPES["user_changes"])
+    shuffled = silver_batch(users, replace(SILVER_RECIPES["user_changes"], repartition_by_key=True))
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
