@@ -149,3 +149,38 @@ def test_auto_plan_detects_a_hot_key(spark):
     assert hot_key_share(even, ["k"]) == 1 / 50
     auto = scd2(df, ["k"], "seq")
     assert sorted(map(tuple, auto.collect())) == sorted(map(tuple, scd2(df, ["k"], "seq", split=False).collect()))
+
+
+def test_type1_any_split_with_late_replays_equals_one_shot(spark, scratch):
+    for seed in range(3):
+        rnd = random.Random(100 + seed)
+        rows = [(rnd.choice([1, 2, 3, 4]), rnd.choice(["A", "B", None]), rnd.choice([1, 2, 3, 4, 5, None]),
+                 T0 + dt.timedelta(minutes=rnd.randint(0, 40))) for _ in range(50)]
+        # Replayed copies of some changes that land later than everything else.
+        rows += [(k, v, s, T0 + dt.timedelta(minutes=45 + i)) for i, (k, v, s, _) in enumerate(rows[:8])]
+        feed = spark.createDataFrame(rows, SCHEMA)
+        one_shot = sorted(map(tuple, scd1(reject_nulls(feed, ["k", "seq"]), ["k"], "seq").collect()), key=repr)
+        flow = ChangeFlow(spark, f"{scratch}/l1_{seed}", f"{scratch}/g1_{seed}",
+                          GoldRecipe("t", ("k",), "seq", 1, _identity), buckets=3)
+        cuts = sorted(rnd.sample(range(1, 55), 4))
+        edges = [None, *[T0 + dt.timedelta(minutes=c, seconds=30) for c in cuts], None]
+        for i in range(len(edges) - 1):
+            part = [r for r in rows if (edges[i] is None or r[3] > edges[i]) and (edges[i + 1] is None or r[3] <= edges[i + 1])]
+            if part:
+                spark.createDataFrame(part, SCHEMA).write.parquet(f"{scratch}/l1_{seed}/run_{i}")
+            flow.run()
+        assert sorted(map(tuple, flow.read().select("k", "v", "seq").collect()), key=repr) == one_shot
+
+
+def test_type2_intervals_never_overlap(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randint(1, 6), rnd.choice(["A", "B", "C"]), rnd.randint(1, 40), T0) for _ in range(200)]
+    hist = scd2(spark.createDataFrame(rows, SCHEMA), ["k"], "seq").collect()
+    by_key = {}
+    for r in hist:
+        by_key.setdefault(r.k, []).append((r.valid_from, r.valid_to))
+    for k, spans in by_key.items():
+        spans.sort()
+        assert sum(1 for _, end in spans if end is None) == 1
+        for (a_from, a_to), (b_from, _) in zip(spans, spans[1:]):
+            assert a_to == b_from and a_from < a_to
