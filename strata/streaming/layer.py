@@ -32,6 +32,43 @@ def merge_schemas(old: StructType | None, new: StructType) -> StructType:
     return StructType(list(old.fields) + [f for f in new.fields if f.name not in names])
 
 
+SHARD_SIZE = 10_000
+
+
+def shard_of(batch_id: int) -> str:
+    """Sub-folder of a per-batch control file, so no folder exceeds SHARD_SIZE entries."""
+    return f"s_{batch_id // SHARD_SIZE:08d}"
+
+
+def sharded_ids(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
+    """Batch ids of the ``batch_<id>.json`` files below ``folder``'s shards (ids < ``before``).
+
+    Shards are read newest first and listing stops once a shard yields ids,
+    so finding the latest id lists at most two shard folders.
+    """
+    shards = sorted((n for n in files.list_dirs(spark, folder) if n.startswith("s_")), reverse=True)
+    out: list[int] = []
+    for shard in shards:
+        if before is not None and int(shard[2:]) * SHARD_SIZE >= before:
+            continue
+        names = files.list_files(spark, f"{folder}/{shard}")
+        ids = [int(n[len("batch_"):-len(".json")]) for n in names if n.startswith("batch_") and n.endswith(".json")]
+        ids = [i for i in ids if before is None or i < before]
+        if ids:
+            out = sorted(ids)
+            break
+    return out
+
+
+def all_sharded_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Every batch id below ``folder``'s shards, oldest first."""
+    out = []
+    for shard in sorted(n for n in files.list_dirs(spark, folder) if n.startswith("s_")):
+        names = files.list_files(spark, f"{folder}/{shard}")
+        out += [int(n[len("batch_"):-len(".json")]) for n in names if n.startswith("batch_") and n.endswith(".json")]
+    return sorted(out)
+
+
 class BatchTable:
     """A table whose rows are published one folder per micro-batch id."""
 
@@ -95,19 +132,20 @@ class BatchTable:
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.data)
 
     # -- small per-batch state
+    def _state_file(self, batch_id: int) -> str:
+        return f"{self.path}/_state/{shard_of(batch_id)}/batch_{batch_id:012d}.json"
+
     def save_state(self, batch_id: int, state: dict) -> None:
-        files.write_text(self.spark, f"{self.path}/_state/batch_{batch_id:012d}.json", json.dumps(state))
+        files.write_text(self.spark, self._state_file(batch_id), json.dumps(state))
 
-    def state_ids(self) -> list[int]:
-        names = [n for n in files.list_files(self.spark, f"{self.path}/_state")
-                 if n.startswith("batch_") and n.endswith(".json")]
-        return sorted(int(n[len("batch_"):-len(".json")]) for n in names)
+    def state_ids(self, before: int | None = None) -> list[int]:
+        return sharded_ids(self.spark, f"{self.path}/_state", before)
 
     def load_state(self, batch_id: int) -> dict | None:
-        text = files.read_text(self.spark, f"{self.path}/_state/batch_{batch_id:012d}.json")
+        text = files.read_text(self.spark, self._state_file(batch_id))
         return json.loads(text) if text else None
 
     def latest_state(self, before: int) -> dict | None:
         """State saved by the newest batch with an id below ``before``."""
-        ids = [i for i in self.state_ids() if i < before]
+        ids = self.state_ids(before)
         return self.load_state(ids[-1]) if ids else None

@@ -36,7 +36,7 @@ from strata.plans.recipes import ARRIVAL, LATENESS, SILVER_RECIPES, SilverRecipe
 from strata.session import ensure_utc
 from strata.sources import files
 from strata.sources.cursor import CURSOR_SUFFIX
-from strata.streaming.layer import BatchTable, merge_schemas
+from strata.streaming.layer import BatchTable, all_sharded_ids, merge_schemas
 
 FINGERPRINT = "_fingerprint"
 
@@ -58,7 +58,7 @@ def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable) ->
     saved = store.schema()
     folders = [n for n in files.list_dirs(spark, source) if not n.startswith(("_", "."))]
     seen = set()
-    for i in store.state_ids():
+    for i in all_sharded_ids(spark, f"{store.path}/_state"):
         seen.update((store.load_state(i) or {}).get("folders", []))
     fresh = [n for n in folders if n not in seen]
     if saved is None or not folders:

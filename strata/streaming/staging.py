@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators.quality import all_rules, rule_column
 from strata.session import ensure_utc
 from strata.sources import files
-from strata.streaming.layer import BatchTable
+from strata.streaming.layer import BatchTable, all_sharded_ids
 from strata.streaming.silver import read_schema_for_run
 
 
@@ -59,4 +59,4 @@ class RuleStream:
         return self.table.read()
 
     def batch_counts(self) -> list[dict]:
-        return [self.table.load_state(i) for i in self.table.state_ids()]
+        return [self.table.load_state(i) for i in all_sharded_ids(self.spark, f"{self.table.path}/_state")]

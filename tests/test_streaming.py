@@ -139,3 +139,15 @@ def test_opt_in_repartition_gives_the_same_silver_rows(spark, data_root):
     plain = silver_batch(users, SILVER_RECIPES["user_changes"])
     shuffled = silver_batch(users, replace(SILVER_RECIPES["user_changes"], repartition_by_key=True))
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
+
+
+def test_sharded_control_files_find_latest_below(spark, scratch):
+    from strata.streaming import layer
+    table = layer.BatchTable(spark, f"{scratch}/t")
+    for i in (3, 9_999, 10_000, 25_001):
+        table.save_state(i, {"i": i})
+    assert table.latest_state(25_002) == {"i": 25_001}
+    assert table.latest_state(25_001) == {"i": 10_000}
+    assert table.latest_state(10_000) == {"i": 9_999}
+    assert table.latest_state(3) is None
+    assert layer.all_sharded_ids(spark, f"{scratch}/t/_state") == [3, 9_999, 10_000, 25_001]
