@@ -26,10 +26,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def time_bounds(df: DataFrame, time_col: str, granules: int | None = None) -> list[float]:
+    """Count-balanced granule bounds (epoch microseconds) of a time column.
+
+    One pass over one column; only ``granules - 1`` numbers reach the driver.
+    Several as-of joins over the same facts can share them.
+    """
+    n = max(1, granules or 2 * df.sparkSession.sparkContext.defaultParallelism)
+    if n == 1:
+        return []
+    probe = df.select(F.unix_micros(F.col(time_col)).cast("double").alias("__tn"))
+    return sorted(set(probe.approxQuantile("__tn", [i / n for i in range(1, n)], 1.0 / (4 * n))))
+
+
 def as_of_join(facts: DataFrame, history: DataFrame, fact_key: str, history_key: str, fact_time: str,
                columns: Sequence[str], prefix: str = "", granules: int | None = None,
-               valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
-    """``facts`` plus ``columns`` of the valid version (named ``prefix + column``)."""
+               valid_from: str = "valid_from", valid_to: str = "valid_to",
+               bounds: Sequence[float] | None = None) -> DataFrame:
+    """``facts`` plus ``columns`` of the valid version (named ``prefix + column``).
+
+    ``bounds`` (from ``time_bounds``) fixes the time granules; without it they
+    are computed from the facts and versions themselves.
+    """
     spark = facts.sparkSession
     fact_cols = facts.columns
     fact_struct = F.struct(*[F.col(c).alias(c) for c in fact_cols])
@@ -47,8 +65,9 @@ def as_of_join(facts: DataFrame, history: DataFrame, fact_key: str, history_key:
         F.lit(None).cast(fact_type).alias("__f"), ver_struct.alias("__v"))
     rows = fact_rows.unionByName(ver_rows).withColumn("__tn", F.unix_micros(F.col("__t")).cast("double"))
 
-    n = max(1, granules or 2 * spark.sparkContext.defaultParallelism)
-    bounds = sorted(set(rows.approxQuantile("__tn", [i / n for i in range(1, n)], 1.0 / (4 * n)))) if n > 1 else []
+    if bounds is None:
+        bounds = time_bounds(rows.withColumn("__time", F.col("__t")), "__time", granules)
+    bounds = sorted(set(bounds))
     if bounds:
         rows = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="__tn", outputCol="__g",
                           handleInvalid="keep").transform(rows).withColumn("__g", F.col("__g").cast("int"))
@@ -76,3 +95,32 @@ def as_of_join(facts: DataFrame, history: DataFrame, fact_key: str, history_key:
     unmatched = facts.where(~usable).select(
         *fact_cols, *[F.lit(None).cast(history.schema[c].dataType).alias(prefix + c) for c in columns])
     return joined.unionByName(unmatched)
+
+
+def max_versions_per_key(history: DataFrame, key: str) -> int:
+    """The most versions any key has (one aggregate; one number reaches the driver)."""
+    row = history.groupBy(key).count().agg(F.max("count").alias("m")).collect()[0]
+    return int(row["m"] or 0)
+
+
+def as_of_lookup(facts: DataFrame, history: DataFrame, fact_key: str, history_key: str, fact_time: str,
+                 columns: Sequence[str], prefix: str = "", max_candidates: int = 64,
+                 bounds: Sequence[float] | None = None, valid_from: str = "valid_from",
+                 valid_to: str = "valid_to") -> DataFrame:
+    """``as_of_join`` semantics, choosing the plan from the measured versions per key.
+
+    When no key has more than ``max_candidates`` versions, each fact meets at
+    most that many candidates, so an equi-join on the key with the validity
+    range as a filter is both exact and bounded (adaptive execution picks
+    broadcast or sort-merge and splits hot fact keys).  Otherwise the
+    pair-free ``as_of_join`` runs.
+    """
+    if max_versions_per_key(history, history_key) > max_candidates:
+        return as_of_join(facts, history, fact_key, history_key, fact_time, columns, prefix,
+                          valid_from=valid_from, valid_to=valid_to, bounds=bounds)
+    dim = history.select(F.col(history_key).alias("__hk"), F.col(valid_from).alias("__from"),
+                         F.col(valid_to).alias("__to"), *[F.col(c).alias(prefix + c) for c in columns])
+    t = F.col(fact_time)
+    cond = ((F.col(fact_key) == F.col("__hk")) & (F.col("__from") <= t)
+            & (F.col("__to").isNull() | (t < F.col("__to"))))
+    return facts.join(dim, cond, "left").select(*facts.columns, *[prefix + c for c in columns])

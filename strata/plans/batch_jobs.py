@@ -15,7 +15,7 @@ from strata.functions.case import case_all_strings, case_by_map
 from strata.functions.event_time import with_event_time
 from strata.functions.units import miles_to_km
 from strata.operators.dedup import any_per_key, first_per_key, latest_per_key
-from strata.operators.asof import as_of_join
+from strata.operators.asof import as_of_lookup
 from strata.operators.history import as_of, current_rows
 from strata.operators.lateness import drop_late
 from strata.operators.quality import expect_all_or_drop, rule_counts
@@ -236,15 +236,17 @@ def plays_star_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_star_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gold play with the user and track versions valid when it happened.
 
-    Uses the as-of join (no play is paired with every version of its user);
-    ``PLAYS_AS_OF_SPEC`` states the same join as a spec with range conditions.
+    Each lookup measures the most versions any key has and then either joins
+    on the key with the validity range as a filter (few candidates per play)
+    or runs the pair-free as-of join; ``PLAYS_AS_OF_SPEC`` states the same
+    join as a spec with range conditions.
     """
     plays = gold_table(spark, data_dir, "listens").select("stream_id", "listen_duration", "user_id",
                                                           "track_id", "stream_timestamp")
-    with_user = as_of_join(plays, gold_table(spark, data_dir, "user_changes"), "user_id", "user_id",
-                           "stream_timestamp", ["user_id", "user_name"], prefix="dim_user_")
-    with_track = as_of_join(with_user, gold_table(spark, data_dir, "track_changes"), "track_id", "track_id",
-                            "stream_timestamp", ["track_id", "track_name"], prefix="dim_track_")
+    with_user = as_of_lookup(plays, gold_table(spark, data_dir, "user_changes"), "user_id", "user_id",
+                             "stream_timestamp", ["user_id", "user_name"], prefix="dim_user_")
+    with_track = as_of_lookup(with_user, gold_table(spark, data_dir, "track_changes"), "track_id", "track_id",
+                              "stream_timestamp", ["track_id", "track_name"], prefix="dim_track_")
     return with_track.select("stream_id", "listen_duration",
                              F.col("dim_user_user_id").alias("user_id"), F.col("dim_user_user_name").alias("user_name"),
                              F.col("dim_track_track_id").alias("track_id"),

@@ -49,3 +49,17 @@ def test_as_of_join_matches_brute_force(spark):
         got = as_of_join(fdf, vdf, "k", "k", "t", ["name"], prefix="dim_", granules=granules)
         assert got.columns == ["fid", "k", "t", "dim_name"]
         assert sorted(((r.fid, r.dim_name) for r in got.collect()), key=repr) == expected, granules
+
+
+def test_lookup_plans_agree(spark):
+    rnd = random.Random(3)
+    versions = [(k, f"v{k}_{i}", T0 + dt.timedelta(minutes=10 * i), T0 + dt.timedelta(minutes=10 * i + 10))
+                for k in range(1, 4) for i in range(6)]
+    facts = [(i, rnd.choice([1, 2, 3, 7, None]), T0 + dt.timedelta(minutes=rnd.randint(-5, 70))) for i in range(120)]
+    fdf = spark.createDataFrame(facts, "fid long, k long, t timestamp")
+    vdf = spark.createDataFrame(versions, "k long, name string, valid_from timestamp, valid_to timestamp")
+    from strata.operators.asof import as_of_lookup
+    key = lambda df: sorted(((r.fid, r.dim_name) for r in df.collect()), key=repr)
+    few = as_of_lookup(fdf, vdf, "k", "k", "t", ["name"], prefix="dim_", max_candidates=64)
+    many = as_of_lookup(fdf, vdf, "k", "k", "t", ["name"], prefix="dim_", max_candidates=2)
+    assert key(few) == key(many) == _brute(facts, versions)
