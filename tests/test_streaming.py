@@ -151,3 +151,16 @@ def test_sharded_control_files_find_latest_below(spark, scratch):
     assert table.latest_state(10_000) == {"i": 9_999}
     assert table.latest_state(3) is None
     assert layer.all_sharded_ids(spark, f"{scratch}/t/_state") == [3, 9_999, 10_000, 25_001]
+
+
+def test_all_folders_surface_a_failure_after_the_others_finish(spark, scratch):
+    import pytest
+    good = spark.createDataFrame([(1, "ana", "2026-01-01 00:00:00")], "user_id long, user_name string, t string") \
+        .withColumn("updated_at", F.to_timestamp("t")).withColumn("landed_at", F.to_timestamp("t")).drop("t")
+    good.write.parquet(f"{scratch}/bronze/user_changes/run_0")
+    # A track feed without its key column: its recipe cannot run.
+    spark.createDataFrame([("x",)], "track_name string").write.parquet(f"{scratch}/bronze/track_changes/run_0")
+    with pytest.raises(RuntimeError, match="track_changes"):
+        stream_all(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    users = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/silver/user_changes/data")
+    assert users.first().user_name == "ANA"
