@@ -63,3 +63,14 @@ def test_lookup_plans_agree(spark):
     few = as_of_lookup(fdf, vdf, "k", "k", "t", ["name"], prefix="dim_", max_candidates=64)
     many = as_of_lookup(fdf, vdf, "k", "k", "t", ["name"], prefix="dim_", max_candidates=2)
     assert key(few) == key(many) == _brute(facts, versions)
+
+
+def test_spec_with_range_conditions_equals_as_of_job(spark, data_root):
+    from strata.operators.star import star_join
+    from strata.plans import batch_jobs as J
+    folder = str(data_root / "odd")
+    tables = {"plays": J.gold_table(spark, folder, "listens"),
+              "users": J.gold_table(spark, folder, "user_changes"),
+              "tracks": J.gold_table(spark, folder, "track_changes")}
+    by_spec = sorted(map(tuple, star_join(tables, J.PLAYS_AS_OF_SPEC).collect()), key=repr)
+    assert by_spec == sorted(map(tuple, J.plays_star_as_of(spark, folder).collect()), key=repr)
