@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language
+from strata.llm import language, simhash, toxicity
 from strata.llm.text import fold_of
 from strata.sources.tables import read_table
 
@@ -17,3 +17,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.withColumn("found", language.predicted(docs, "text", model))
             .select("doc_id", (fold_of("doc_id") == 0).alias("held_out"),
                     F.col("found.language").alias("lang_pred"), F.col("found.probability").alias("score")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside fold 0."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(fold_of("doc_id") != 0)
+    machine = toxicity.train(docs, labels, "doc_id", "text", "toxic")
+    return (docs.withColumn("score", toxicity.scored(docs, "text", machine))
+            .select("doc_id", (fold_of("doc_id") == 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the group of near copies that it belongs to."""
+    docs = read_table(spark, data_dir, "documents")
+    return simhash.near_duplicates(docs, "doc_id", "text", shingle=3, distance=2)
