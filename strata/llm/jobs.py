@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, simhash, toxicity
+from strata.llm import decontamination, language, mixing, simhash, toxicity
 from strata.llm.text import fold_of
 from strata.sources.tables import read_table
 
@@ -33,3 +33,14 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash of every document and the group of near copies that it belongs to."""
     docs = read_table(spark, data_dir, "documents")
     return simhash.near_duplicates(docs, "doc_id", "text", shingle=3, distance=2)
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item found in a document, with the share of it that is there."""
+    return decontamination.leaks(read_table(spark, data_dir, "documents"), "doc_id", "text",
+                                 read_table(spark, data_dir, "benchmark"), "item_id", "text")
+
+
+def documents_mixed_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in an order that holds each source to the square root of its size."""
+    return mixing.mixed(read_table(spark, data_dir, "documents"), "source", "doc_id", F.length("text"))

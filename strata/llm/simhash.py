@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm.components import components, materialize
-from strata.llm.text import words
+from strata.llm.text import fresh_name, words
 
 SEED = 42
 
@@ -104,20 +104,38 @@ def linked(prints: DataFrame, distance: int, segments: int = 8, crowded: int = 6
     return pairs.unionByName(stars)
 
 
+def roots(groups: DataFrame, distance: int) -> DataFrame:
+    """``groups`` of distinct fingerprints ``f`` with the smallest fingerprint ``root`` that each reaches."""
+    reached = components(linked(groups.select("f"), distance))
+    return materialize(groups.join(reached.withColumnRenamed("member", "f"), "f", "left")
+                       .withColumn("root", F.coalesce("root", "f")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> DataFrame:
     """Each row's fingerprint and the smallest id among all that its links reach.
 
     Returns ``(<id_col>, fingerprint, component_id)``, one row per input row;
     fingerprints are 16 hex digits.  Null and empty texts have fingerprint zero
-    and link like any other.  A null id is never a component's id unless all its
-    ids are null.
+    and link like any other.  ``component_id`` is null only if all ids in the
+    group are.
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("f")))
-    groups = prints.groupBy("f").agg(F.min("id").alias("first"))
-    roots = components(linked(groups.select("f"), distance))
-    placed = materialize(groups.join(roots.withColumnRenamed("member", "f"), "f", "left")
-                         .select("f", "first", F.coalesce("root", "f").alias("root")))
+    placed = roots(prints.groupBy("f").agg(F.min("id").alias("first")), distance)
     least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     named = placed.join(least, "root").select("f", "component_id")
     return prints.join(named, "f").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> DataFrame:
+    """One row of each group of near duplicates, with all columns: the one with the smallest id.
+
+    Of rows with the same smallest id, or of rows without an id, one stays.
+    """
+    f, row = fresh_name("_print", docs.columns), fresh_name("_row", docs.columns)
+    rows = materialize(docs.withColumn(f, fingerprints(F.col(text_col), shingle))
+                       .withColumn(row, F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(row).alias("row")))
+    placed = roots(rows.groupBy(F.col(f).alias("f")).agg(first.alias("first")), distance)
+    kept = placed.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
