@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language, mixing, simhash, toxicity
+from strata.llm import decontamination, language, mixing, simhash, suffix_tree, toxicity
 from strata.llm.text import fold_of
 from strata.sources.tables import read_table
 
@@ -44,3 +44,10 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
 def documents_mixed_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in an order that holds each source to the square root of its size."""
     return mixing.mixed(read_table(spark, data_dir, "documents"), "source", "doc_id", F.length("text"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a suffix tree learnt from those outside fold 1."""
+    docs = (read_table(spark, data_dir, "documents").select("doc_id", "text")
+            .withColumn("held_out", fold_of("doc_id") == 1))
+    return suffix_tree.scored(docs, docs.where(~F.col("held_out")), "text", ["doc_id", "held_out"])
