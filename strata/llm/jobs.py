@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language, mixing, simhash, suffix_tree, toxicity
+from strata.llm import decontamination, imatch, language, mixing, simhash, suffix_tree, toxicity
 from strata.llm.text import fold_of
 from strata.sources.tables import read_table
 
@@ -51,3 +51,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = (read_table(spark, data_dir, "documents").select("doc_id", "text")
             .withColumn("held_out", fold_of("doc_id") == 1))
     return suffix_tree.scored(docs, docs.where(~F.col("held_out")), "text", ["doc_id", "held_out"])
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """I-Match fingerprint of every document and of its edited text."""
+    return imatch.fingerprints_with_edits(read_table(spark, data_dir, "documents"), "doc_id", "text")
