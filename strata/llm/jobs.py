@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, imatch, language, mixing, simhash, suffix_tree, toxicity
+from strata.llm import decontamination, imatch, language, mixing, simhash, suffix_tree, toxicity, wrappers
 from strata.llm.text import fold_of
 from strata.sources.tables import read_table
 
@@ -56,3 +56,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """I-Match fingerprint of every document and of its edited text."""
     return imatch.fingerprints_with_edits(read_table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.extracted(read_table(spark, data_dir, "pages"), "page_id", "url", "html")
