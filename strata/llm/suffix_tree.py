@@ -111,7 +111,7 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 seen.update(tokens(text))
-                if len(seen) > 1_000_000:
+                if len(seen) > 400_000:
                     yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
                     seen.clear()
         if seen:
@@ -145,7 +145,7 @@ def count_runs(docs: DataFrame, text_col: str, classes: TokenClasses, length: in
                 if wanted is not None:
                     grams = grams[wanted.find(grams >> np.uint64(BITS)) >= 0]
                 parts.append(grams)
-                if sum(map(len, parts)) > 8_000_000:
+                if sum(map(len, parts)) > 3_000_000:
                     yield flush()
         if parts:
             yield flush()
