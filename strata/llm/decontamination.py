@@ -46,13 +46,13 @@ class ItemIndex:
 
     def __init__(self, ids: list, items: list[np.ndarray], threshold: float, hashes: int):
         self.ids, self.items, self.threshold = ids, items, threshold
-        self.factors = np.random.default_rng(11).integers(0, 1 << 62, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.factors = np.random.default_rng(11).integers(0, 1 << 31, hashes, np.uint32) * np.uint32(2) + np.uint32(1)
         of_class: dict[int, list[int]] = {}
         for i, item in enumerate(items):
             of_class.setdefault(max(3, (len(item) - 1).bit_length()), []).append(i)
         self.classes = []
         for power, members in sorted(of_class.items()):
-            least = np.stack([(items[i][:, None] * self.factors).min(axis=0) for i in members])
+            least = np.stack([self.permuted(items[i]).min(axis=0) for i in members]).astype(np.uint64)
             values, at = np.unique(least.ravel(), return_inverse=True)
             owners = np.repeat(np.array(members), hashes)
             order = np.argsort(at, kind="stable")
@@ -62,6 +62,10 @@ class ItemIndex:
             maybe[values & np.uint64((1 << bits) - 1)] = True
             self.classes.append((power, maybe, GramTable(values), owners[order], first))
 
+    def permuted(self, hashes: np.ndarray) -> np.ndarray:
+        """One row a shingle, one column a permutation of its upper 32 bits."""
+        return (hashes >> np.uint64(32)).astype(np.uint32)[:, None] * self.factors
+
     def candidates(self, text: np.ndarray) -> set[int]:
         """Items that share a minimum hash with some window of the text."""
         out: set[int] = set()
@@ -70,16 +74,15 @@ class ItemIndex:
         reach = 1 << self.classes[-1][0]
         step = max(PIECE, 4 * reach)
         for low in range(0, max(1, len(text) - reach), step):  # pieces overlap by a window's half
-            hashed = text[low:low + step + reach][None, :] * self.factors[:, None]
-            done = 0
+            hashed, done = self.permuted(text[low:low + step + reach]), 0
             for power, maybe, table, owners, first in self.classes:
-                fold = 1 << (power - done)
-                if hashed.shape[1] % fold:
-                    hashed = np.pad(hashed, ((0, 0), (0, -hashed.shape[1] % fold)), constant_values=np.uint64(2**64 - 1))
-                hashed = hashed.reshape(len(self.factors), -1, fold).min(axis=2)
+                for _ in range(power - done):
+                    if len(hashed) % 2:
+                        hashed = np.concatenate([hashed, hashed[-1:]])
+                    hashed = np.minimum(hashed[::2], hashed[1::2])
                 done = power
-                windows = np.minimum(hashed[:, :-1], hashed[:, 1:]) if hashed.shape[1] > 1 else hashed
-                hits = windows[maybe[windows & np.uint64(len(maybe) - 1)]]
+                windows = np.minimum(hashed[:-1], hashed[1:]) if len(hashed) > 1 else hashed
+                hits = windows[maybe[windows & np.uint32(len(maybe) - 1)]].astype(np.uint64)
                 for place in np.unique(table.find(hits)) if len(hits) else ():
                     if place >= 0:
                         out.update(owners[first[place]:first[place + 1]].tolist())
