@@ -54,7 +54,7 @@ def schedule(slots: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
 
 def mixed(docs: DataFrame, source_col: str, id_col: str, size: Column,
           weights: dict[str | None, float] | None = None, flatten: float = 0.5,
-          block_size: int = 100_000, period: int = 10_000, rows_per_bucket: int = 20_000) -> DataFrame:
+          block_size: int = 100_000, period: int = 10_000, rows_per_bucket: int = 2_000) -> DataFrame:
     """Every row of ``docs``, ordered so that sources appear by their target weights.
 
     ``size`` is a row's length (null and zero count as 1).  Without ``weights``
@@ -89,8 +89,9 @@ def mixed(docs: DataFrame, source_col: str, id_col: str, size: Column,
     blocks = {s: -(-total // block_size) for s, (_, total) in totals.items()}
     dry = min(blocks[s] // n * period + slot_of[s, blocks[s] % n] for s, n in per_period.items())
 
-    buckets = -(-sum(n for n, _ in totals.values()) // rows_per_bucket)
-    rows = rows.withColumn(bucket, F.pmod(F.col(key), F.lit(buckets)))
+    facts = [(s, n, -(-totals[s][0] // rows_per_bucket)) for s, n in per_period.items()]
+    share = F.broadcast(spark.createDataFrame(facts, f"`{src}` string, `{name('_n')}` long, `{name('_buckets')}` long"))
+    rows = rows.join(share, src).withColumn(bucket, F.pmod(F.col(key), F.col(name("_buckets"))))
     offsets = (rows.groupBy(src, bucket).agg(F.sum(length).alias("_sum"))
                .withColumn("_before", F.sum("_sum").over(Window.partitionBy(src).orderBy(bucket)) - F.col("_sum"))
                .select(src, bucket, F.col("_before").alias(name("_before"))))
@@ -99,10 +100,9 @@ def mixed(docs: DataFrame, source_col: str, id_col: str, size: Column,
     # one row for each slot of the period, so its size is bounded
     slots = F.broadcast(spark.createDataFrame(plan, f"`{src}` string, _turn long, _slot long")
                         .select(F.col(src).alias(name("_from")), F.struct("_turn", "_slot").alias(name("_plan"))))
-    share = F.broadcast(spark.createDataFrame(list(per_period.items()), f"`{src}` string, `{name('_n')}` long"))
     placed = (rows.withColumn(name("_inside"), F.sum(length).over(inside.rowsBetween(Window.unboundedPreceding, 0))
                               - F.col(length))
-              .join(offsets, [src, bucket]).join(share, src)
+              .join(offsets, [src, bucket])
               .withColumns({name("_block"): F.floor(start / block_size), added[1]: F.pmod(start, F.lit(block_size))}))
     turn = F.pmod(F.col(name("_block")), F.col(name("_n")))
     placed = placed.join(slots, (F.col(src) == F.col(name("_from"))) & (turn == F.col(name("_plan"))["_turn"]))
