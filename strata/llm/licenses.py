@@ -58,20 +58,23 @@ def own_notices(files: DataFrame, path: str, text: str, notices: dict[str, str],
     telling = F.array(F.lit(""), *(F.lit(w) for w, x in sorted(idf.items()) if x > 0))
     ignored = F.array(F.lit(""), *(F.lit(w) for w, x in sorted(idf.items()) if x == 0))
 
-    lines = (files.select(F.col(path).alias("path"), F.posexplode(F.split(F.col(text), r"\R")).alias("line", "text"))
-             .select("path", "line", words(F.col("text")).alias("words"))
-             .where(F.arrays_overlap("words", telling)))
+    lines = (files.select(F.col(path).alias("path"), F.explode(F.split(F.col(text), r"\R")).alias("line"))
+             .where(F.arrays_overlap(words(F.col("line")), telling)))
+    # a line that many files share is compared once
+    distinct = lines.select("line").distinct().withColumn("words", words(F.col("line")))
     others = F.size(F.filter("words", lambda w: ~F.array_contains(telling, w) & ~F.array_contains(ignored, w)))
-    counted = (lines.select("path", "line", others.alias("others"), F.explode("words").alias("word"))
-               .groupBy("path", "line", "others", "word").agg(F.count("*").alias("tf")))
-    norms = (counted.join(F.broadcast(known.where("idf > 0")), "word").groupBy("path", "line", "others")
+    counted = (distinct.select("line", others.alias("others"), F.explode("words").alias("word"))
+               .groupBy("line", "others", "word").agg(F.count("*").alias("tf")))
+    norms = (counted.join(F.broadcast(known.where("idf > 0")), "word").groupBy("line", "others")
              .agg(F.sum((F.col("tf") * F.col("idf")) ** 2).alias("square"))
-             .select("path", "line", F.sqrt(F.col("square") + F.col("others") * limit ** 2).alias("norm")))
-    dots = (counted.join(F.broadcast(vectors), "word").groupBy("path", "line", "license")
+             .select("line", F.sqrt(F.col("square") + F.col("others") * limit ** 2).alias("norm")))
+    dots = (counted.join(F.broadcast(vectors), "word").groupBy("line", "license")
             .agg(F.sum(F.col("tf") * F.col("idf") * F.col("weight")).alias("dot")))
     best = F.max(F.struct((F.col("dot") / F.col("norm")).alias("similarity"), F.col("license"))).alias("best")
-    return (dots.join(norms, ["path", "line"]).where(F.col("dot") >= threshold * F.col("norm"))
-            .groupBy("path").agg(best).select("path", "best.license", "best.similarity"))
+    notices_found = (dots.join(norms, "line").where(F.col("dot") >= threshold * F.col("norm"))
+                     .groupBy("line").agg(best))
+    return (lines.join(notices_found, "line").groupBy("path").agg(F.max("best").alias("best"))
+            .select("path", "best.license", "best.similarity"))
 
 
 def licensed(files: DataFrame, path_col: str, text_col: str, notices: dict[str, str] = NOTICES,
