@@ -1,7 +1,7 @@
 """Conform data with drifting types to a target schema, losing no value.
 
 Each target column is converted with ``try_cast``; a value that was present
-but does not fit becomes NULL and its original text goes into the rescue
+but does not fit, or would lose a fraction or its time of day, becomes NULL and its original text goes into the rescue
 column, a JSON object of ``column -> text``.  Columns the target lacks are
 rescued whole, and existing rescue entries are kept (a new entry for the same
 column replaces the old one); a row with nothing new to rescue keeps its
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, MapType, StringType, StructType
 
 RESCUE = "_rescued_data"
 _TEXT_MAP = MapType(StringType(), StringType())
@@ -28,6 +28,12 @@ def _as_text(col: Column, dtype: DataType) -> Column:
     return col.cast("string")
 
 
+def _if_whole(src: Column, converted: Column, wider: str) -> Column:
+    """``converted``, or NULL where it has lost a fraction or a time that ``src`` has."""
+    original = src.try_cast(wider)
+    return F.when(original.isNull() | (original == converted.cast(wider)), converted)
+
+
 def conform(df: DataFrame, target: StructType, rescue: str = RESCUE) -> DataFrame:
     """``df`` as ``target`` (same columns, same order) with misfits in ``rescue``."""
     fields = {f.name: f for f in df.schema.fields}
@@ -44,6 +50,10 @@ def conform(df: DataFrame, target: StructType, rescue: str = RESCUE) -> DataFram
             continue
         converted = src.try_cast(f.dataType) if hasattr(src, "try_cast") else F.expr(
             f"try_cast(`{f.name}` AS {f.dataType.simpleString()})")
+        if isinstance(f.dataType, (IntegralType, DecimalType)):
+            converted = _if_whole(src, converted, "double")
+        elif isinstance(f.dataType, DateType):
+            converted = _if_whole(src, converted, "timestamp")
         out.append(converted.alias(f.name))
         misfit = src.isNotNull() & converted.isNull()
         entries.append(F.when(misfit, F.struct(F.lit(f.name).alias("k"),

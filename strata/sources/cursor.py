@@ -10,6 +10,7 @@ timestamps, ``yyyy-MM-dd`` for dates, the plain value otherwise.
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,10 +83,16 @@ class CursorStore:
         return json.loads(text)["cdc"] if text else None
 
     def save(self, table: str, text: str, stamp: str | None = None) -> None:
-        """Write a new cursor version (``<stamp>.json``); older versions stay as history."""
-        stamp = stamp or run_stamp()
-        record = {"source_table": table, "cdc": text, "saved_at": stamp}
-        files.write_text(self.spark, f"{self.folder(table)}/{stamp}.json", json.dumps(record))
+        """Write the next cursor version; older versions stay as history.
+
+        Versions are numbered, so runs may share a ``stamp``.
+        """
+        record = {"source_table": table, "cdc": text, "saved_at": stamp or run_stamp()}
+        numbers = [int(m[1]) for v in files.list_files(self.spark, self.folder(table))
+                   if (m := re.fullmatch(r"v(\d+)\.json", v))]
+        path = f"{self.folder(table)}/v{max(numbers, default=0) + 1:012d}.json"
+        if not files.write_text(self.spark, path, json.dumps(record)):
+            raise RuntimeError(f"another run has saved {path}")
 
     def seed(self, cursors: DataFrame) -> int:
         """Store the cursors of a ``(source_table, cdc)`` control table.

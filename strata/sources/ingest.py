@@ -135,9 +135,9 @@ def ingest_table(spark: SparkSession, source: Source, spec: IngestSpec, bronze_r
         return IngestResult(run_id, spec.spec_order, table, 0, before, before, "empty", None)
 
     target = f"{root}/{table}/{table}_{run_id}"
-    if not files.rename(spark, staging, target):
+    if files.has_data_files(spark, target) or not files.rename(spark, staging, target):
         files.remove_own(spark, staging)
-        raise RuntimeError(f"could not publish {target}")
+        raise RuntimeError(f"could not publish {target}; a run with this id may have landed before")
 
     after = before
     if not leaves_gap(spec.from_date, before, dtype) and landed_max is not None:

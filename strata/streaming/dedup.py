@@ -8,8 +8,9 @@ Two forms, both evicting state once the watermark passes:
 * ``key_and_time``: ``dropDuplicates(keys + [event time])`` keeps the first
   row per key and event time; a correction with a new time is a new row.
 
-Rows with a NULL event time cannot be placed against the watermark and are
-left out.  Output goes to a Parquet file sink, whose commit log makes each
+Rows with a NULL event time cannot be placed against the watermark.  A second
+stream keeps the first of them per key, with state that never expires, so they
+are expected to be few.  Output goes to a Parquet file sink, whose commit log makes each
 micro-batch visible exactly once.  Unlike the silver streams, the late cutoff
 moves only between micro-batches, as Spark's watermark does.
 """
@@ -45,14 +46,21 @@ def dedup_within_watermark(spark: SparkSession, source: str, output: str, keys:
     else:
         deduped = watermarked.dropDuplicates([*keys, event_col])
     deduped = restore_original(deduped, event_col, copy, original_type)
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{output.rstrip('/')}/data")
-             .option("checkpointLocation", f"{output.rstrip('/')}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"dedup stream into {output} failed: {query.exception()}")
+    untimed = stream.where(event_time_column(stream, event_col).isNull()).dropDuplicates(list(keys))
+    for rows, data, checkpoint in ((deduped, "data", "_checkpoint"), (untimed, "data_untimed", "_checkpoint_untimed")):
+        query = (rows.writeStream.format("parquet").outputMode("append")
+                 .option("path", f"{output.rstrip('/')}/{data}")
+                 .option("checkpointLocation", f"{output.rstrip('/')}/{checkpoint}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"dedup stream into {output} failed: {query.exception()}")
 
 
 def read_sink(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output.rstrip('/')}/data")
+    """All rows kept so far, those without an event time included."""
+    timed = spark.read.parquet(f"{output.rstrip('/')}/data")
+    untimed = f"{output.rstrip('/')}/data_untimed"
+    if not files.has_data_files(spark, untimed):
+        return timed
+    return timed.unionByName(spark.read.schema(timed.schema).parquet(untimed))

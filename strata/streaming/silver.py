@@ -104,8 +104,10 @@ def _null_safe_anti(df: DataFrame, seen: DataFrame, keys: list[str],
 
 
 def fingerprint(df: DataFrame, exclude: list[str]) -> F.Column:
+    """Hash of a row's values; a column that is NULL counts as one that the row never had."""
     cols = [c for c in df.columns if c not in set(exclude)]
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*cols), exact), 256)
 
 
 @dataclass

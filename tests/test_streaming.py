@@ -103,7 +103,8 @@ def test_native_dedup_forms_bound_state(spark, scratch):
         # Key 1: one of the two equal-time copies; its correction arrives after the
         # watermark (2 h - 1 h) passed its time, so it is dropped as late.
         assert len(by_key[1]) == 1 and by_key[1][0] in ("a", "copy")
-        assert by_key[2] == ["b"] and by_key[4] == ["c"] and 3 not in by_key
+        assert by_key[2] == ["b"] and by_key[4] == ["c"]
+        assert by_key[3] == ["nulltime"]  # once, though it came in both runs
         # Key 5 is new but at or before the watermark (11:00): late, dropped.
         assert 5 not in by_key
 
@@ -164,3 +165,40 @@ def test_all_folders_surface_a_failure_after_the_others_finish(spark, scratch):
         stream_all(spark, f"{scratch}/bronze", f"{scratch}/silver")
     users = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/silver/user_changes/data")
     assert users.first().user_name == "ANA"
+
+
+def test_catalog_leaves_foreign_tables_alone(spark, scratch):
+    import pytest
+    from strata.sources.catalog import create_database, register_folder_table
+    create_database(spark, "foreign_test", f"{scratch}/catalog/foreign_test.db")
+    spark.createDataFrame([(1,)], "a int").write.saveAsTable("foreign_test.t")
+    spark.createDataFrame([(2,)], "a int").write.parquet(f"{scratch}/t/run_0")
+    with pytest.raises(ValueError):
+        register_folder_table(spark, "foreign_test", "t", f"{scratch}/t")
+    assert [r.a for r in spark.table("foreign_test.t").collect()] == [1]
+
+
+def test_fingerprint_tells_microseconds_apart_and_ignores_new_null_columns(spark):
+    from strata.streaming.silver import fingerprint
+    one = spark.sql("select 1 as k, timestamp'2026-01-01 00:00:00.000001' as t")
+    two = spark.sql("select 1 as k, timestamp'2026-01-01 00:00:00.000002' as t")
+    wider = one.selectExpr("*", "cast(null as string) as added")
+    prints = [df.select(fingerprint(df, [])).first()[0] for df in (one, two, wider)]
+    assert prints[0] != prints[1] and prints[0] == prints[2]
+
+
+def test_conform_rescues_fractions_and_times(spark):
+    from strata.operators.conform import conform
+    from pyspark.sql.types import StructType
+    df = spark.sql("select 3.7D as a, timestamp'2026-01-01 10:00:00' as b, '1.239' as c, 4.0D as d, '12' as e")
+    out = conform(df, StructType.fromDDL("a int, b date, c decimal(10,1), d int, e int, _rescued_data string")).first()
+    assert (out.a, out.b, out.c, out.d, out.e) == (None, None, None, 4, 12)
+    assert all(x in out._rescued_data for x in ('"3.7"', "10:00:00", '"1.239"'))
+
+
+def test_cursor_versions_do_not_depend_on_run_names(spark, scratch):
+    from strata.sources.cursor import CursorStore
+    store = CursorStore(spark, scratch)
+    for text in ("2026-01-01", "2026-01-02", "2026-01-03"):
+        store.save("t", text, "nightly")
+        assert store.load("t") == text
