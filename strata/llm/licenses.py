@@ -58,11 +58,17 @@ def own_notices(files: DataFrame, path: str, text: str, notices: dict[str, str],
     telling = F.array(F.lit(""), *(F.lit(w) for w, x in sorted(idf.items()) if x > 0))
     ignored = F.array(F.lit(""), *(F.lit(w) for w, x in sorted(idf.items()) if x == 0))
 
+    weights = F.create_map(*(F.lit(x) for pair in sorted(idf.items()) for x in pair), F.lit(""), F.lit(0.0))
+    others = F.size(F.filter("words", lambda w: ~F.array_contains(telling, w) & ~F.array_contains(ignored, w)))
+    shared = F.aggregate(F.filter("words", lambda w: F.array_contains(telling, w)), F.lit(0.0),
+                         lambda total, w: total + F.element_at(weights, w))
+    # with a lighter shared part than this, no template can come up to the threshold
+    enough = shared ** 2 >= threshold ** 2 / (1 - threshold ** 2) * others * limit ** 2
     lines = (files.select(F.col(path).alias("path"), F.explode(F.split(F.col(text), r"\R")).alias("line"))
-             .where(F.arrays_overlap(words(F.col("line")), telling)))
+             .withColumn("words", words(F.col("line"))).where(F.arrays_overlap("words", telling)).where(enough)
+             .select("path", "line"))
     # a line that many files share is compared once
     distinct = lines.select("line").distinct().withColumn("words", words(F.col("line")))
-    others = F.size(F.filter("words", lambda w: ~F.array_contains(telling, w) & ~F.array_contains(ignored, w)))
     counted = (distinct.select("line", others.alias("others"), F.explode("words").alias("word"))
                .groupBy("line", "others", "word").agg(F.count("*").alias("tf")))
     norms = (counted.join(F.broadcast(known.where("idf > 0")), "word").groupBy("line", "others")
