@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import components, materialize
+from strata.llm.components import materialize
 
 MARKS = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
 INTRODUCTION = re.compile(r"^(On .{1,200} wrote|.{1,100} schrieb|.{1,100} a écrit|.{1,100} escribió) ?:$")
@@ -32,6 +32,32 @@ def levels(text: str | None) -> list[str]:
     return ["\n".join(lines).strip() for lines in found]
 
 
+def traced(answers: DataFrame) -> DataFrame:
+    """Follow answers ``(id, parent_id)``, one a message, up to the message that began the conversation.
+
+    Returns ``(id, up, low, hops, ended)``: ``up`` lies ``hops`` answers above ``id`` and answers nothing
+    if ``ended``.  Each round doubles the hops, so a conversation of n messages takes about log n rounds
+    with at most one row a message.  Messages that lead into a ring never end; ``low`` is the smallest
+    id from ``id`` up to ``up``.
+    """
+    answering = answers.select(F.col("id").alias("parent_id"), F.lit(False).alias("ended"))
+    steps = materialize(answers.join(answering, "parent_id", "left")
+                        .select("id", F.col("parent_id").alias("up"), F.col("id").alias("low"), F.lit(1).cast("long").alias("hops"),
+                                F.coalesce("ended", F.lit(True)).alias("ended")))
+    before, reach = None, 1
+    while True:
+        climbing = steps.where("not ended")
+        left = climbing.count()
+        # a number that stays the same is of messages that lead into rings, each shorter than that number
+        if not left or (left == before and reach >= left):
+            return steps
+        before, reach = left, 2 * reach
+        above = steps.select(F.col("id").alias("up"), *(F.col(c).alias(f"next_{c}") for c in ("up", "low", "hops", "ended")))
+        steps = materialize(climbing.join(above, "up").select(
+            "id", F.col("next_up").alias("up"), F.least("low", "next_low").alias("low"),
+            (F.col("hops") + F.col("next_hops")).alias("hops"), F.col("next_ended").alias("ended")).unionByName(steps.where("ended")))
+
+
 def threads(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each message without its quotes, its place in the conversation and what it answers.
 
@@ -39,10 +65,12 @@ def threads(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
     the order of ``depth``, then id.  Quoted passages match regardless of case and
     white space.  A passage that goes with the same older passage in both messages
     is preferred to one that is alike alone; of several equal messages the one with
-    the smallest id is answered.  ``thread_id`` is the smallest id in the conversation.
+    the smallest id is answered.  ``thread_id`` is the id of the message that begins
+    the conversation, ``depth`` the number of answers between it and the message.
     Messages without a quote, without text, or whose quote is found nowhere begin a
-    conversation at depth 0, else ``depth`` is the number of quote levels.  Ids are
-    integers; a message without one answers nothing and is answered by none.
+    conversation.  Of messages that answer each other in a ring, the one with the
+    smallest id begins.  Ids are integers; a message without one answers nothing and
+    is answered by none.
     """
 
     @F.pandas_udf("array<string>")
@@ -51,7 +79,7 @@ def threads(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     plain = lambda i: F.lower(F.regexp_replace(F.trim(F.coalesce(F.get("levels", F.lit(i)), F.lit(""))), r"\s+", " "))
     rows = materialize(messages.select(F.col(id_col).alias("id"), split(text_col).alias("levels"))
-                       .select("id", F.get("levels", F.lit(0)).alias("text"), (F.size("levels") - 1).alias("quoted"),
+                       .select("id", F.get("levels", F.lit(0)).alias("text"),
                                *(F.sha2(plain(i), 256).alias(f"h{i}") for i in range(3)),
                                (plain(0) != "").alias("has_own"), (plain(1) != "").alias("has_quote")))
     known = rows.where("has_own and id is not null")
@@ -61,8 +89,13 @@ def threads(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
               .join(exact, ["h1", "h2"], "left").join(alone, "h1", "left")
               .select("id", F.coalesce("exact", "alone").alias("parent_id")).where("parent_id <> id").distinct())
     parents = materialize(asking.groupBy("id").agg(F.min("parent_id").alias("parent_id")))
-    member = components(parents.select(F.col("id").alias("a"), F.col("parent_id").alias("b")))
-    return (rows.join(parents, "id", "left").join(member.withColumnRenamed("member", "id"), "id", "left")
-            .select(F.coalesce("root", "id").alias("thread_id"),
-                    F.when(F.col("parent_id").isNull(), 0).otherwise(F.col("quoted")).alias("depth"),
+    steps = traced(parents)
+    rings = steps.where("not ended").select("up").distinct().join(steps.select(F.col("id").alias("up"), "low"), "up")
+    firsts = rings.select(F.col("low").alias("id")).distinct()
+    if not firsts.isEmpty():
+        parents = materialize(parents.join(firsts, "id", "left_anti"))
+        steps = traced(parents)
+    placed = parents.join(steps.select("id", F.col("up").alias("thread_id"), F.col("hops").alias("depth")), "id")
+    return (rows.join(placed, "id", "left")
+            .select(F.coalesce("thread_id", "id").alias("thread_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     F.col("id").alias(id_col), "parent_id", "text"))

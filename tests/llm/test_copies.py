@@ -106,6 +106,25 @@ def test_quoted_messages_become_threads(spark):
     assert [out[i]["depth"] for i in (1, 2, 3, 5)] == [0, 1, 2, 0] and out[3]["text"] == "Fine"
 
 
+def test_answers_are_followed_to_the_first_message(spark):
+    chain = {i: i + 1 for i in range(1, 50)}  # 50 begins
+    ring = {100: 102, 102: 101, 101: 100} | {i: i + 1 for i in range(60, 99)} | {99: 102}
+    side = {i: 25 for i in range(200, 230)}
+    answers = chain | ring | side
+    out = {r["id"]: r for r in quotes.traced(spark.createDataFrame(list(answers.items()), "id long, parent_id long")).collect()}
+    assert set(out) == set(answers) and {i for i, r in out.items() if not r["ended"]} == set(ring)
+    assert all((out[i]["up"], out[i]["hops"]) == (50, 50 - i) for i in chain)
+    assert all((out[i]["up"], out[i]["hops"]) == (50, 26) for i in side)
+    assert {out[out[i]["up"]]["low"] for i in ring} == {100}
+
+
+def test_messages_that_quote_each_other(spark):
+    """Made-up mails."""
+    mails = [(5, "one\n> two"), (3, "two\n> one"), (8, "three\n> one\n>> two")]
+    out = quotes.threads(spark.createDataFrame(mails, "id long, body string"), "id", "body").collect()
+    assert {(r["id"], r["parent_id"], r["thread_id"], r["depth"]) for r in out} == {(3, None, 3, 0), (5, 3, 3, 1), (8, 5, 3, 2)}
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("LICENSE", licenses.NOTICES["MIT"]), ("a/x.py", "code"), ("a/b/COPYING", licenses.NOTICES["GPL-3.0"] + "."),
              ("a/b/c/y.py", None), ("a/b/z.py", "# Licensed under the Apache License, Version 2.0\ncode"), (None, "t")]
