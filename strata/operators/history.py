@@ -15,8 +15,9 @@ Semantics, for a change feed with key columns, a sequence column and values:
   half-open and never overlap.
 
 Physical plans: ``scd2_by_key`` uses one hash exchange on the key, and every
-later window and the per-version aggregate reuse it; ``scd2_split`` (the
-default) never partitions by the key alone, so a hot key cannot overload a task.
+later window and the per-version aggregate reuse it; ``scd2_split`` never
+partitions by the key alone, so a hot key cannot overload a task.  By default
+the share of the hottest key decides.
 """
 
 from __future__ import annotations
@@ -66,23 +67,6 @@ def scd1(changes: DataFrame, keys: Sequence[str], sequence: str,
     return best.select(*[c for c in changes.columns if c not in set(drop)])
 
 
-def merge_scd1(target: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str,
-               tiebreak: Sequence[str] = ("landed_at",), drop: Sequence[str] = ("landed_at",)) -> DataFrame:
-    """Apply a later batch of changes to a type 1 table; returns the rows of touched keys.
-
-    A change wins over the stored row when its sequence is greater, or equal
-    (the batch arrived later).  A stale change never overwrites a newer row.
-    """
-    best = scd1(changes, keys, sequence, tiebreak, drop)
-    touched = best.select(*keys)
-    stored = target.join(touched, list(keys), "left_semi").select(*best.columns)
-    both = (stored.withColumn("__newer", F.lit(0))
-                  .unionByName(best.withColumn("__newer", F.lit(1))))
-    rest = orderable(best, exclude=list(keys) + [sequence])
-    order = [F.col(sequence).desc_nulls_last(), F.col("__newer").desc(), *greatest_first(rest)]
-    return top_per_key(both, keys, order).drop("__newer")
-
-
 def scd2(changes: DataFrame, keys: Sequence[str], sequence: str,
          tiebreak: Sequence[str] = ("landed_at",), untracked: Sequence[str] = (),
          drop: Sequence[str] = ("landed_at",), split: bool | str = "auto",

@@ -163,8 +163,9 @@ def _clean_users(df: DataFrame) -> DataFrame:
 
 def _clean_tracks(df: DataFrame) -> DataFrame:
     cleaned = change_case(prepare_tracks(df), ["album_name"])
-    return cleaned.select("track_id", "track_name", "album_name", "artist_id", "duration_sec",
-                          "explicit", "durationFlag", "updated_at", ARRIVAL)
+    columns = ("track_id", "track_name", "album_name", "artist_id", "duration_sec", "explicit", "durationFlag",
+               "updated_at", ARRIVAL)
+    return cleaned.select(*(c for c in columns if c in cleaned.columns))  # early files lack ``explicit``
 
 
 def _clean_dates(df: DataFrame) -> DataFrame:
