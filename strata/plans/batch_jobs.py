@@ -139,12 +139,17 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, metrics: dict | N
     return spark.read.parquet(target)
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version written by ``write_table`` at ``path``."""
+def latest_version_path(spark: SparkSession, path: str) -> str:
+    """The folder of the newest version written by ``write_table`` at ``path``."""
     versions = [v for v in files.list_dirs(spark, path) if v.startswith("v_")]
     if not versions:
         raise FileNotFoundError(f"no table version below {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
+    return f"{path.rstrip('/')}/{versions[-1]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version written by ``write_table`` at ``path``."""
+    return spark.read.parquet(latest_version_path(spark, path))
 
 
 def build_gold_table(spark: SparkSession, data_dir: str, table: str, out: str | None = None) -> DataFrame:

@@ -145,7 +145,7 @@ class BatchTable:
         text = files.read_text(self.spark, self._state_file(batch_id))
         return json.loads(text) if text else None
 
-    def latest_state(self, before: int) -> dict | None:
-        """State saved by the newest batch with an id below ``before``."""
+    def latest_state(self, before: int | None = None) -> dict | None:
+        """State saved by the newest batch (with an id below ``before``)."""
         ids = self.state_ids(before)
         return self.load_state(ids[-1]) if ids else None

@@ -36,7 +36,7 @@ from strata.plans.recipes import ARRIVAL, LATENESS, SILVER_RECIPES, SilverRecipe
 from strata.session import ensure_utc
 from strata.sources import files
 from strata.sources.cursor import CURSOR_SUFFIX
-from strata.streaming.layer import BatchTable, all_sharded_ids, merge_schemas
+from strata.streaming.layer import BatchTable, merge_schemas
 
 FINGERPRINT = "_fingerprint"
 
@@ -52,14 +52,12 @@ def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable) ->
     """The stream's read schema: the saved one widened by folders landed since the last run.
 
     Only the footers of new landed folders are read, so a run costs what has
-    arrived, not the whole history.  The names of merged folders are kept
-    with the saved schema (one small file per run).
+    arrived, not the whole history.  The newest state names every merged
+    folder, so one state file is read however many runs there were.
     """
     saved = store.schema()
     folders = [n for n in files.list_dirs(spark, source) if not n.startswith(("_", "."))]
-    seen = set()
-    for i in all_sharded_ids(spark, f"{store.path}/_state"):
-        seen.update((store.load_state(i) or {}).get("folders", []))
+    seen = set((store.latest_state() or {}).get("folders", []))
     fresh = [n for n in folders if n not in seen]
     if saved is None or not folders:
         schema = landed_schema(spark, source, saved)
@@ -72,7 +70,7 @@ def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable) ->
     store.widen(schema)
     if fresh:
         run = (store.state_ids() or [0])[-1] + 1
-        store.save_state(run, {"folders": fresh})
+        store.save_state(run, {"folders": sorted(seen.union(fresh))})
     return schema
 
 
