@@ -78,12 +78,15 @@ def conform(df: DataFrame, target: StructType, rescue: str = RESCUE) -> DataFram
 
 def conform_folders(spark: SparkSession, folders: Sequence[str], target: StructType,
                     rescue: str = RESCUE) -> DataFrame:
-    """Read each landed folder with its own schema, conform it, and union the results.
+    """Read landed folders with their own schemas, conform them, and union the results.
 
     Folders whose types conflict cannot be read as one (Parquet schema merging
-    fails on a type change), so each is read on its own first.
+    fails on a type change), so folders of equal schema are read together.
     """
-    parts = [conform(spark.read.parquet(f), target, rescue) for f in folders]
+    alike: dict[str, list[str]] = {}
+    for folder in folders:
+        alike.setdefault(spark.read.parquet(folder).schema.json(), []).append(folder)
+    parts = [conform(spark.read.parquet(*group), target, rescue) for group in alike.values()]
     if not parts:
         return spark.createDataFrame([], target)
     out = parts[0]

@@ -18,6 +18,11 @@ run resumes from the checkpoint.  The read schema is merged with the schema of
 newly landed files at the start of each run, so new columns widen the table.
 Micro-batches must follow arrival order: each landed folder is one arrival,
 so no file-count limit per trigger is set.
+
+With ``rescue`` a stream goes on when a column's type changes in later files:
+a column keeps the type it first had, and a value that does not fit becomes
+NULL with its text in the rescue column.  Such a stream follows the names of
+the landed folders, and each micro-batch reads its folders as they are.
 """
 
 from __future__ import annotations
@@ -25,11 +30,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from strata.operators.conform import RESCUE, conform_folders
 from strata.operators.dedup import first_per_key
 from strata.operators.lateness import flag_late_carry
 from strata.plans.recipes import ARRIVAL, LATENESS, SILVER_RECIPES, SilverRecipe
@@ -41,14 +48,19 @@ from strata.streaming.layer import BatchTable, merge_schemas
 FINGERPRINT = "_fingerprint"
 
 
-def landed_schema(spark: SparkSession, folder: str, saved: StructType | None) -> StructType:
-    """The saved read schema merged with the schema of every landed file."""
-    current = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-               .parquet(folder).schema)
-    return merge_schemas(saved, current)
+# Columns of Spark's binaryFile source; only the path is read here.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
+
+def landed_schema(spark: SparkSession, folders: list[str], apart: bool) -> StructType:
+    """The merged schema of landed files; with ``apart``, folders may disagree on types and the first one wins."""
+    reader = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+    if apart:
+        return reduce(merge_schemas, [reader.parquet(f).schema for f in folders])
+    return reader.parquet(*folders).schema
 
 
-def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable) -> StructType:
+def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable, apart: bool = False) -> StructType:
     """The stream's read schema: the saved one widened by folders landed since the last run.
 
     Only the footers of new landed folders are read, so a run costs what has
@@ -59,14 +71,8 @@ def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable) ->
     folders = [n for n in files.list_dirs(spark, source) if not n.startswith(("_", "."))]
     seen = set((store.latest_state() or {}).get("folders", []))
     fresh = [n for n in folders if n not in seen]
-    if saved is None or not folders:
-        schema = landed_schema(spark, source, saved)
-    elif fresh:
-        current = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-                   .parquet(*[f"{source.rstrip('/')}/{n}" for n in fresh]).schema)
-        schema = merge_schemas(saved, current)
-    else:
-        schema = saved
+    unread = [f"{source.rstrip('/')}/{n}" for n in fresh] if folders else [source]
+    schema = merge_schemas(saved, landed_schema(spark, unread, apart)) if unread else saved
     store.widen(schema)
     if fresh:
         run = (store.state_ids() or [0])[-1] + 1
@@ -119,6 +125,7 @@ class SilverStream:
     policy: str = "first_seen"
     lateness: str = LATENESS
     arrival: str = ARRIVAL
+    rescue: bool = False
 
     def __post_init__(self):
         self.table = BatchTable(self.spark, self.table_path)
@@ -166,16 +173,28 @@ class SilverStream:
             out = self._first_seen(batch, batch_id).sortWithinPartitions(*self.recipe.keys)
         self.rows_written += self.table.publish(out, batch_id)
 
+    def _handle_folders(self, schema: StructType, batch: DataFrame, batch_id: int) -> None:
+        """Handle the rows of newly landed folders; their names, one per arrival, come to the driver."""
+        folders = sorted(r["folder"] for r in batch.distinct().collect())
+        target = schema if RESCUE in schema.fieldNames() else StructType([*schema.fields, StructField(RESCUE, StringType())])
+        self.handle(conform_folders(self.spark, folders, target), batch_id)
+
     # -- one run
     def run(self, trigger_once: bool = False) -> int:
         """Process everything landed so far, then stop.  Returns rows written."""
         ensure_utc(self.spark)
         if not files.has_data_files(self.spark, self.source):
             return 0
-        schema = read_schema_for_run(self.spark, self.source, BatchTable(self.spark, f"{self.checkpoint}/read"))
-        stream = (self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-                  .parquet(self.source))
-        writer = (stream.writeStream.foreachBatch(self.handle)
+        schema = read_schema_for_run(self.spark, self.source, BatchTable(self.spark, f"{self.checkpoint}/read"),
+                                     apart=self.rescue)
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        if self.rescue:
+            stream = (reader.schema(FILE_COLUMNS).format("binaryFile").load(self.source)
+                      .select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")))
+            handle = partial(self._handle_folders, schema)
+        else:
+            stream, handle = reader.schema(schema).parquet(self.source), self.handle
+        writer = (stream.writeStream.foreachBatch(handle)
                   .option("checkpointLocation", f"{self.checkpoint}/stream"))
         writer = writer.trigger(once=True) if trigger_once else writer.trigger(availableNow=True)
         query = writer.start()
