@@ -16,11 +16,12 @@ from strata.functions.event_time import with_event_time
 from strata.functions.units import miles_to_km
 from strata.operators.dedup import any_per_key, first_per_key, latest_per_key
 from strata.operators.asof import as_of_lookup
+from strata.operators.chain import Cleaner
 from strata.operators.history import as_of, current_rows
 from strata.operators.lateness import drop_late
 from strata.operators.quality import expect_all_or_drop, rule_counts
 from strata.operators.star import JoinSpec, star_join
-from strata.plans.recipes import (ARRIVAL, GOLD_RECIPES, LATENESS, SILVER_RECIPES, USER_RULES,
+from strata.plans.recipes import (ARRIVAL, GOLD_RECIPES, LATENESS, RESCUE, SILVER_RECIPES, USER_RULES,
                                   lit_utc, silver_batch, silver_latest_batch,
                                   users_untracked_country)
 from strata.session import ensure_utc, new_work_dir
@@ -77,6 +78,13 @@ def latest_user_change(spark: SparkSession, data_dir: str) -> DataFrame:
                           tiebreak=[ARRIVAL])
 
 
+def cleaned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users cleaned in one chain: the latest change of each, names upper-cased, no rescue column."""
+    return (Cleaner(_read(spark, data_dir, "user_changes"))
+            .deduplicate(["user_id"], "updated_at", tiebreak=[ARRIVAL])
+            .change_case(["user_name"]).drop_columns([RESCUE]).get_df())
+
+
 def any_track_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any one whole change row per track id."""
     return any_per_key(_read(spark, data_dir, "track_changes"), ["track_id"])

@@ -27,7 +27,7 @@ the landed folders, and each micro-batch reads its folders as they are.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -84,24 +84,26 @@ def _orderable_scalar(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() in ("byte", "short", "integer", "long", "date")
 
 
-def _null_safe_anti(df: DataFrame, seen: DataFrame, keys: list[str],
-                    key_source: DataFrame | None = None) -> DataFrame:
-    """Rows of ``df`` whose key (NULL-safe) is not in ``seen``.
+def _near_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows that may share a key with the batch: those within its range of the first sortable key, or NULL there.
 
-    Only the keys of the batch are looked up: for a single scalar key the
-    table is first restricted to the batch's key range (two numbers taken
-    from ``key_source``, the raw batch, which holds every key of ``df``;
-    Parquet statistics of key-sorted files then skip everything outside it),
-    its keys are semi-joined with the batch keys, and the batch is
-    anti-joined with that match set.
+    The range is two numbers; Parquet statistics of key-sorted files skip everything outside it.
+    """
+    key = next((k for k in keys if _orderable_scalar(batch, k)), None)
+    if key is None:
+        return stored
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    within = F.col(key).isNull()
+    return stored.where(within if low is None else within | F.col(key).between(F.lit(low), F.lit(high)))
+
+
+def _not_stored(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key (NULLs equal) no row of ``stored`` has.
+
+    Stored keys are first cut to those of ``df``, so the second join meets only matches.
     """
-    if len(keys) == 1 and _orderable_scalar(df, keys[0]):
-        k = keys[0]
-        lo, hi = (key_source if key_source is not None else df).agg(F.min(k), F.max(k)).collect()[0]
-        if lo is not None:
-            seen = seen.where(F.col(k).between(F.lit(lo), F.lit(hi)) | F.col(k).isNull())
     batch_keys = df.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
-    table_keys = seen.select(*[F.col(k).alias(f"__s_{k}") for k in keys])
+    table_keys = stored.select(*[F.col(k).alias(f"__s_{k}") for k in keys])
     matched = table_keys.join(
         batch_keys, [F.col(f"__s_{k}").eqNullSafe(F.col(f"__b_{k}")) for k in keys], "left_semi")
     return df.join(matched, [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in keys], "left_anti")
@@ -145,16 +147,15 @@ class SilverStream:
         on_time = flagged.where(~F.col("__late")).drop("__late")
         first = first_per_key(on_time, list(recipe.keys), self.arrival)
         if self.table.schema() is not None:
-            first = _null_safe_anti(first, self.table.read(), list(recipe.keys), key_source=prepared)
-        fresh = first
-        return recipe.finish(fresh)
+            first = _not_stored(first, _near_batch(self.table.read(), prepared, recipe.keys), list(recipe.keys))
+        return recipe.finish(first)
 
     def _lossless(self, batch: DataFrame, batch_id: int) -> DataFrame:
         recipe = self.recipe
         marked = batch.withColumn(FINGERPRINT, fingerprint(batch, [self.arrival]))
         first = first_per_key(marked, [FINGERPRINT], self.arrival)
         if self.table.schema() is not None:
-            first = _null_safe_anti(first, self.table.read(), [FINGERPRINT])
+            first = _not_stored(first, _near_batch(self.table.read(), batch, recipe.keys if recipe else ()), [FINGERPRINT])
         if recipe is None:
             return first
         prepared = recipe.prepared(first)
@@ -165,12 +166,12 @@ class SilverStream:
             return
         # The batch is not cached: a first run sees the whole backlog, and the
         # small jobs (range bounds, key range) read only one or two columns.
-        if self.recipe is None and self.policy != "lossless":
-            out = batch
-        elif self.policy == "lossless":
+        if self.policy == "lossless":
             out = self._lossless(batch, batch_id)
         else:
-            out = self._first_seen(batch, batch_id).sortWithinPartitions(*self.recipe.keys)
+            out = self._first_seen(batch, batch_id) if self.recipe else batch
+        if self.recipe:
+            out = out.sortWithinPartitions(*self.recipe.keys)
         self.rows_written += self.table.publish(out, batch_id)
 
     def _handle_folders(self, schema: StructType, batch: DataFrame, batch_id: int) -> None:

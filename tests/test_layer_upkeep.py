@@ -10,7 +10,7 @@ from strata.plans.recipes import GOLD_RECIPES
 from strata.plans.refresh import Refresh
 from strata.sources import files
 from strata.sources.ingest import IngestSpec, parquet_source
-from strata.streaming.change_flow import ChangeFlow
+from strata.streaming.change_flow import RANGE_BUCKETS, ChangeFlow, bucket_of
 from strata.streaming.layer import BatchTable
 from strata.streaming.silver import SilverStream, read_schema_for_run
 
@@ -93,3 +93,9 @@ def test_refresh_leaves_a_foreign_table_alone(spark, scratch):
         spark.sql("DROP TABLE gold.fact_stream")
     refresh.run(parquet_source(spark, f"{scratch}/source"), [spec])
     assert spark.table("gold.fact_stream").count() == spark.table("silver.listens").count() == 1
+
+
+def test_range_buckets_are_bounded(spark):
+    ids = spark.range(0, 100_000).select(((F.col("id") - 500) * 10 ** 14).alias("k"))
+    found = ids.select(bucket_of(["k"], 64, 1 << 24).alias("b")).agg(F.min("b"), F.max("b")).first()
+    assert 0 <= found[0] and found[1] < RANGE_BUCKETS
