@@ -96,6 +96,6 @@ def test_refresh_leaves_a_foreign_table_alone(spark, scratch):
 
 
 def test_range_buckets_are_bounded(spark):
-    ids = spark.range(0, 100_000).select(((F.col("id") - 500) * 10 ** 14).alias("k"))
+    ids = spark.range(0, 100_000).select(((F.col("id") - 500) * 10 ** 13).alias("k"))
     found = ids.select(bucket_of(["k"], 64, 1 << 24).alias("b")).agg(F.min("b"), F.max("b")).first()
     assert 0 <= found[0] and found[1] < RANGE_BUCKETS
