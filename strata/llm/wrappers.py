@@ -1,10 +1,11 @@
 """Extract the main text of web pages with wrappers inferred for each host.
 
-Pages of one host share a template.  Aligning their element trees one after the other
-gives a union-free expression: an element that some pages lack becomes optional, like
-neighbours become one repeated element, and text that differs becomes a slot.  The
-smallest element that holds nearly all the differing text is the article; text that
-never changes outside of it belongs to the template.
+Pages of one host share a template.  The element trees of all its pages are laid over
+each other: elements with the same tags and names on the way down are one element of
+the wrapper, which pages may lack or repeat.  Text that recurs there with different
+articles is part of the template; what differs from page to page fills a slot.  The
+smallest element that holds nearly all the text in slots is the article, and a page's
+main text is what it has in the article's slots.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from __future__ import annotations
 import html
 import json
 import re
-from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.components import materialize
 from strata.llm.text import fresh_name
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
                    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|[^<]+|<", re.I | re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NUMBER = re.compile(r"\d+")  # post-17 and post-18 are the same element of a template
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
@@ -68,7 +71,7 @@ def blocks(page: str | None) -> list[tuple[Path, str]]:
             elif name not in VOID:
                 while path and path[-1].split(".")[0] in CLOSED_BY_NEXT.get(name, CLOSED_BY_ANY):
                     path.pop()
-                words = sorted({w.lower() for m in NAMED.finditer(token[4]) for w in (m[1] or m[2] or m[3] or "").split()})
+                words = sorted({NUMBER.sub("0", w.lower()) for m in NAMED.finditer(token[4]) for w in (m[1] or m[2] or m[3] or "").split()})
                 path.append(".".join([name, *words]))
     end()
     return out
@@ -86,124 +89,101 @@ def around(path: Path) -> bool:
     return False
 
 
-class Element:
-    """An element of a wrapper: its parts in order, and the texts seen directly in it."""
-
-    def __init__(self, label: str):
-        self.label, self.parts = label, []
-        self.optional = self.repeated = False
-        self.texts: list[str] = []
-
-    def fold(self) -> None:
-        """Make like neighbours one repeated part."""
-        parts: list[Element] = []
-        for part in self.parts:
-            part.fold()
-            if parts and parts[-1].label == part.label:
-                parts[-1].merge(part)
-                parts[-1].repeated = True
-            else:
-                parts.append(part)
-        self.parts = parts
-
-    def merge(self, other: Element) -> None:
-        """Align with another page's element; parts that only one has become optional."""
-        self.texts += other.texts
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        parts: list[Element] = []
-        match = SequenceMatcher(None, [p.label for p in self.parts], [p.label for p in other.parts], autojunk=False)
-        for kind, a, b, c, d in match.get_opcodes():
-            if kind == "equal":
-                for mine, theirs in zip(self.parts[a:b], other.parts[c:d]):
-                    mine.merge(theirs)
-                    parts.append(mine)
-            else:
-                for part in self.parts[a:b] + other.parts[c:d]:
-                    part.optional = True
-                    parts.append(part)
-        self.parts = parts
-
-    def expression(self) -> str:
-        fixed = len(self.texts) > 1 and len(set(self.texts)) == 1
-        text = html.escape(self.texts[0]) if fixed else "#text" if self.texts else ""
-        mark = {(1, 1): "*", (1, 0): "?", (0, 1): "+"}.get((int(self.optional), int(self.repeated)), "")
-        inner = f"<{self.label}>{text}{''.join(p.expression() for p in self.parts)}</{self.label.split('.')[0]}>"
-        return f"({inner}){mark}" if mark else inner
-
-
-def tree(found: list[tuple[Path, str]]) -> Element:
-    root, open_ = Element("page"), []
-    for path, text in found:
-        same = 0
-        while same < min(len(open_), len(path) - 1) and open_[same].label == path[same]:
-            same += 1
-        del open_[same:]
-        for label in path[same:]:
-            element = Element(label)
-            (open_[-1] if open_ else root).parts.append(element)
-            open_.append(element)
-        (open_[-1] if open_ else root).texts.append(text)
-    root.fold()
-    return root
-
-
-def infer(pages: list[str]) -> dict:
-    """Wrapper of a host from some of its pages: its expression, the article's path and the fixed texts."""
-    found = [blocks(p) for p in dict.fromkeys(pages)]
-    whole = tree(found[0])
-    for other in found[1:]:
-        whole.merge(tree(other))
-    times: dict[tuple[Path, str], int] = {}
-    for page in found:
-        for block in set(page):
-            times[block] = times.get(block, 0) + 1
-    fixed = {b for b, n in times.items() if len(found) >= 3 and n == len(found)
-             and not any(label.split(".")[0] in ("article", "main") for label in b[0])}
-    size: dict[Path, int] = {}
-    for page in found:
-        for path, text in page:
-            if not around(path) and (path, text) not in fixed:
-                for n in range(len(path) + 1):
-                    size[path[:n]] = size.get(path[:n], 0) + len(text)
-    holders = [p for p, n in size.items() if n >= 0.9 * size[()]
-               and (not p or p[-1].split(".")[0] in ("body", "div", "section", "article", "main", "td"))]
-    return {"expression": whole.expression(), "article": max(holders, key=len, default=()), "fixed": sorted(fixed)}
-
-
-def main_text(page: str | None, wrapper: dict | None) -> str:
-    """Blocks of the article, one a line; of the whole page if it does not follow the wrapper."""
-    article, fixed = ((), frozenset()) if wrapper is None else (wrapper["article"], wrapper["fixed"])
-    found = [(path, text) for path, text in blocks(page) if not around(path)]
-    kept = [b for b in found if b not in fixed and b[0][:len(article)] == article]
-    return "\n".join(text for _, text in kept or found)
-
-
-def extracted(pages: DataFrame, id_col: str, url_col: str, html_col: str, sample: int = 8) -> DataFrame:
+def body(page: str | None) -> list[tuple[Path, str]]:
+    """Text blocks of a page that do not stand around its article."""
+    return [(path, text) for path, text in blocks(page) if not around(path)]
+
+
+def mark(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def outline(page: str) -> dict:
+    """Distinct blocks of a page by element and hash, and a hash of its longest ones, which copies of an article share."""
+    found = {(" ".join(path), mark(text)): len(text) for path, text in body(page)}
+    longest = sorted(((n, text) for (_, text), n in found.items()), reverse=True)[:3]
+    return {"article": mark(str(longest)), "blocks": [{"path": p, "text": t, "size": n} for (p, t), n in found.items()]}
+
+
+def inferred(pages: DataFrame, often: float = 0.1, least: int = 3) -> DataFrame:
+    """``(host, wrapper)`` from all pages ``(host, html)``.
+
+    A text is fixed if at least ``least`` different articles have it in the same element and
+    it is in a share ``often`` of the host's articles; not so in a page's own article or main
+    element, where a line that many articles share is still theirs.  An element of which all but one text
+    in a hundred recur has no slot, however few pages have it.  Copies of an article count once.
+    """
+    @F.pandas_udf("article long, blocks array<struct<path: string, text: long, size: int>>")
+    def outlined(htmls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([outline(h) for h in htmls], columns=["article", "blocks"])
+
+    seen = materialize(pages.where("html is not null").select("host", outlined("html").alias("o")).select("host", "o.*"))
+    articles = seen.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    texts = materialize(seen.select("host", "article", F.explode("blocks").alias("b"))
+                        .groupBy("host", "b.path", "b.text", "article").agg(F.max("b.size").alias("size"))
+                        .groupBy("host", "path", "text").agg(F.count("*").alias("n"), F.max("size").alias("size")))
+    own = F.col("path").rlike(r"(^| )(article|main)([. ]|$)")
+    fixed = (texts.where((F.col("n") >= least) & ~own).join(articles, "host")
+             .where(F.col("n") >= often * F.col("articles"))
+             .select("host", "path", "text"))
+    slots = texts.groupBy("host", "path").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("n") >= least, F.col("n")).otherwise(0)).alias("recurring"),
+        F.sum(F.col("n") * F.col("size")).alias("size"))
+    no_slot = F.col("recurring") >= 0.99 * F.col("n")
+    known = (texts.join(fixed, ["host", "path", "text"], "left_semi").groupBy("host", "path")
+             .agg(F.sum(F.col("n") * F.col("size")).alias("known")))
+    labels = F.split("path", " ")
+    above = (slots.where(~no_slot).join(known, ["host", "path"], "left")
+             .select("host", (F.col("size") - F.coalesce("known", F.lit(0))).alias("size"),
+                     F.explode(F.transform(F.sequence(F.lit(0), F.size(labels)), lambda n: F.struct(
+                         n.alias("depth"), F.array_join(F.slice(labels, 1, n), " ").alias("path")))).alias("e"))
+             .groupBy("host", "e.depth", "e.path").agg(F.sum("size").alias("size")))
+    whole = above.where("depth = 0").select("host", F.col("size").alias("whole"))
+    holder = F.regexp_extract("path", r"([^ .]*)[^ ]*$", 1).isin("", "body", "div", "section", "article", "main", "td", "form")
+    article = (above.join(whole, "host").where((F.col("size") >= 0.9 * F.col("whole")) & holder)
+               .groupBy("host").agg(F.max_by("path", "depth").alias("article")))
+    return (articles.join(article, "host", "left")
+            .join(fixed.groupBy("host").agg(F.collect_list(F.struct("path", "text")).alias("fixed")), "host", "left")
+            .join(slots.where(no_slot).groupBy("host").agg(F.collect_list("path").alias("closed")), "host", "left")
+            .select("host", F.to_json(F.struct(
+                F.coalesce("article", F.lit("")).alias("article"), "fixed", "closed")).alias("wrapper")))
+
+
+class Wrapper:
+    """What the pages of a host have in common: where the article is, fixed texts and elements without a slot."""
+
+    def __init__(self, article: str = "", fixed: list[dict] | None = None, closed: list[str] | None = None):
+        self.article = tuple(article.split())
+        self.fixed = {(f["path"], f["text"]) for f in fixed or ()}
+        self.closed = frozenset(closed or ())
+
+    def slot(self, path: Path, text: str) -> bool:
+        element = " ".join(path)
+        return element not in self.closed and (element, mark(text)) not in self.fixed
+
+
+def main_text(page: str | None, wrapper: Wrapper) -> str:
+    """What fills the article's slots, one block a line; all slots, or else all blocks, if the page has none there."""
+    found = body(page)
+    slots = [b for b in found if wrapper.slot(*b)]
+    inside = [b for b in slots if b[0][:len(wrapper.article)] == wrapper.article]
+    return "\n".join(text for _, text in inside or slots or found)
+
+
+def extracted(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
     """``(<id_col>, <url_col>, text, n_chars)`` for every page, read whole; null html gives empty text.
 
-    Wrappers are learnt from ``sample`` pages of each host, picked by a hash, and
-    applied to all.  Pages without a url share a wrapper.
+    Wrappers are learnt from all pages of each host.  Pages without a url share a wrapper.
     """
     host = fresh_name("_host", pages.columns)
     rows = (pages.select(id_col, url_col, html_col)
             .withColumn(host, F.coalesce(F.lower(F.regexp_extract(url_col, r"^\w+://([^/?#]*)", 1)), F.lit(""))))
-    pick = Window.partitionBy("host").orderBy(F.xxhash64("url", "html"))
-    picked = (rows.select(F.col(host).alias("host"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-              .where("html is not null").withColumn("n", F.row_number().over(pick)).where(F.col("n") <= sample))
-
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(infer(list(group["html"])))]})
-
-    wrappers = picked.select("host", "html").groupBy("host").applyInPandas(learn, "host string, wrapper string")
+    wrappers = materialize(inferred(rows.select(F.col(host).alias("host"), F.col(html_col).alias("html"))))
 
     @F.pandas_udf("string")
     def text_of(htmls: pd.Series, found: pd.Series) -> pd.Series:
-        read: dict[str, dict] = {}
-        for w in found.dropna().unique():
-            raw = json.loads(w)
-            read[w] = {"article": tuple(raw["article"]), "fixed": {(tuple(p), t) for p, t in raw["fixed"]}}
-        return pd.Series([main_text(h, read.get(w)) for h, w in zip(htmls, found)], dtype=object)
+        read = {w: Wrapper(**json.loads(w)) for w in found.dropna().unique()}
+        return pd.Series([main_text(h, read.get(w) or Wrapper()) for h, w in zip(htmls, found)], dtype=object)
 
     return (rows.join(wrappers.withColumnRenamed("host", host), host, "left")
             .withColumn("text", text_of(html_col, "wrapper"))

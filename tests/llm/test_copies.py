@@ -143,3 +143,19 @@ def test_page_text_without_template(spark):
     out = {r["id"]: r for r in wrappers.extracted(spark.createDataFrame(pages, "id long, url string, html string"), "id", "url", "html").collect()}
     assert all(out[i]["text"] == f"story{i} & co\nFirst story{i} text\nSecond story{i}" for i in range(12))
     assert out[99]["text"] == "" and out[98]["text"] == "plain" and out[98]["n_chars"] == 5
+
+
+def page_text_of(spark, pages):
+    rows = [(i, "http://h.example/", page) for i, page in enumerate(pages)]
+    out = wrappers.extracted(spark.createDataFrame(rows, "id long, url string, html string"), "id", "url", "html").collect()
+    return [r["text"] for r in sorted(out)]
+
+
+def test_notices_on_some_pages_are_template_text(spark):
+    """Made-up pages; a notice without a telling name is on every third, and a few articles are copies."""
+    story = [f"Story {i} tells of {i * i} things" for i in range(30)]
+    story[20:25] = story[:1] * 5
+    pages = [f"<body><div>{'<div>Readers like you pay for this</div>' if i % 3 == 0 else ''}<h1>{s}</h1>"
+             f"{'<p>Listen to this story</p>' if i % 4 == 0 else ''}<p>{s} at length</p><p>{s} again</p></div></body>"
+             for i, s in enumerate(story)]
+    assert page_text_of(spark, pages) == [f"{s}\n{s} at length\n{s} again" for s in story]
