@@ -77,21 +77,35 @@ def blocks(page: str | None) -> list[tuple[Path, str]]:
     return out
 
 
-def around(path: Path) -> bool:
-    """Whether a block stands in a menu, header, footer, notice, advert, form or comment."""
+def around(path: Path, large: set[Path]) -> bool:
+    """Whether a block stands in a menu, header, footer, notice, advert, form or comment.
+
+    Names say nothing about an element that holds the page or, as those in ``large``, most of its text.
+    """
     inside = False
-    for label in path:
+    for depth, label in enumerate(path, 1):
         name, *words = label.split(".")
-        if (name in AROUND and not (inside and name == "header")) or any(
-                AROUND_WORD.match(part) for word in words for part in re.split(r"[-_]+", word)):
+        holds_most = path[:depth] in large
+        if name in AROUND and not (inside and name == "header") and not (holds_most and name == "form"):
+            return True
+        if name not in ("html", "body", "main", "article") and not holds_most and any(
+                AROUND_WORD.match(part) and not (inside and part == "header")
+                for word in words for part in re.split(r"[-_]+", word)):
             return True
-        inside |= name in ("article", "main")
+        inside |= name in ("article", "main") or (holds_most and name not in ("html", "body"))
     return False
 
 
 def body(page: str | None) -> list[tuple[Path, str]]:
     """Text blocks of a page that do not stand around its article."""
-    return [(path, text) for path, text in blocks(page) if not around(path)]
+    found = blocks(page)
+    size: dict[Path, int] = {}
+    for path, text in found:
+        for n in range(1, len(path) + 1):
+            size[path[:n]] = size.get(path[:n], 0) + len(text)
+    half = sum(len(text) for _, text in found) / 2
+    large = {path for path, n in size.items() if n > half}
+    return [(path, text) for path, text in found if not around(path, large)]
 
 
 def mark(text: str) -> int:

@@ -159,3 +159,11 @@ def test_notices_on_some_pages_are_template_text(spark):
              f"{'<p>Listen to this story</p>' if i % 4 == 0 else ''}<p>{s} at length</p><p>{s} again</p></div></body>"
              for i, s in enumerate(story)]
     assert page_text_of(spark, pages) == [f"{s}\n{s} at length\n{s} again" for s in story]
+
+
+def test_names_of_large_elements_do_not_hide_the_article(spark):
+    """Made-up pages."""
+    page = ('<body class="has-sidebar"><div class="sidebar">Links {0}</div><article class="no-comments" id="post-{0}">'
+            '<div class="entry-header"><h1>Title {0}</h1></div><p>What happened on day {0} of the year</p></article></body>')
+    assert page_text_of(spark, [page.format(i) for i in range(5)]) == [
+        f"Title {i}\nWhat happened on day {i} of the year" for i in range(5)]
