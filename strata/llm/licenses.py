@@ -7,7 +7,11 @@ directory or in the nearest one above.  Everything is built from DataFrame funct
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import re
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Short notices by SPDX identifier.
@@ -24,6 +28,7 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
 }
+TERM = re.compile(r"[^\W_]+")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-].*)?$"
 
 
@@ -31,56 +36,61 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def own_notices(files: DataFrame, path: str, text: str, notices: dict[str, str], threshold: float,
-                common: float = 0.1) -> DataFrame:
-    """Best notice of each file that has one: ``(path, license, similarity)``.
+def matched(passages: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """Best of the templates ``(license, text)`` for each of ``(path, passage)``: ``(path, license, similarity)``.
 
-    Template words in over a share ``common`` of the files weigh nothing; a word that
-    is in no template weighs as much as one at that limit.
+    Words weigh by how few templates have them, and never nothing, so the result for a
+    passage depends neither on the number of files nor on how many of them share it.
     """
-    spark = files.sparkSession
-    templates = spark.createDataFrame(list(notices.items()), "license string, notice string")
-    vocabulary = F.array(*map(F.lit, sorted({w for r in templates.select(words(F.col("notice")).alias("w")).collect()
-                                             for w in r["w"]})))
-    total = files.count()
-    held = files.select(F.explode(F.array_intersect(words(F.col(text)), vocabulary)).alias("word"))
-    often = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}  # words of the templates only
-    limit = F.log(F.lit(1 / common))
-    known = templates.select(F.explode(words(F.col("notice"))).alias("word")).distinct()
-    seen = spark.createDataFrame([(w, n) for w, n in often.items()], "word string, n long")
-    weight = F.log((F.lit(total) + 1) / (F.coalesce("n", F.lit(0)) + 1))
-    known = known.join(seen, "word", "left").select("word", F.when(weight >= limit, weight).otherwise(0.0).alias("idf"))
-    vectors = (templates.select("license", F.explode(words(F.col("notice"))).alias("word")).join(known, "word")
-               .groupBy("license", "word").agg(F.sum("idf").alias("weight"), F.first("idf").alias("idf"))
-               .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("license"))))
-               .where("weight > 0").select("license", "word", "idf", (F.col("weight") / F.col("norm")).alias("weight")))
-    idf = {r["word"]: r["idf"] for r in known.collect()}
-    telling = F.array(F.lit(""), *(F.lit(w) for w, x in sorted(idf.items()) if x > 0))
-    ignored = F.array(F.lit(""), *(F.lit(w) for w, x in sorted(idf.items()) if x == 0))
-
-    weights = F.create_map(*(F.lit(x) for pair in sorted(idf.items()) for x in pair), F.lit(""), F.lit(0.0))
-    others = F.size(F.filter("words", lambda w: ~F.array_contains(telling, w) & ~F.array_contains(ignored, w)))
-    shared = F.aggregate(F.filter("words", lambda w: F.array_contains(telling, w)), F.lit(0.0),
-                         lambda total, w: total + F.element_at(weights, w))
-    # with a lighter shared part than this, no template can come up to the threshold
-    enough = shared ** 2 >= threshold ** 2 / (1 - threshold ** 2) * others * limit ** 2
-    lines = (files.select(F.col(path).alias("path"), F.explode(F.split(F.col(text), r"\R")).alias("line"))
-             .withColumn("words", words(F.col("line"))).where(F.arrays_overlap("words", telling)).where(enough)
-             .select("path", "line"))
-    # a line that many files share is compared once
-    distinct = lines.select("line").distinct().withColumn("words", words(F.col("line")))
-    counted = (distinct.select("line", others.alias("others"), F.explode("words").alias("word"))
-               .groupBy("line", "others", "word").agg(F.count("*").alias("tf")))
-    norms = (counted.join(F.broadcast(known.where("idf > 0")), "word").groupBy("line", "others")
-             .agg(F.sum((F.col("tf") * F.col("idf")) ** 2).alias("square"))
-             .select("line", F.sqrt(F.col("square") + F.col("others") * limit ** 2).alias("norm")))
-    dots = (counted.join(F.broadcast(vectors), "word").groupBy("line", "license")
+    spark = passages.sparkSession
+    counts = [Counter(TERM.findall(text.lower())) for _, text in templates]
+    held = Counter(w for c in counts for w in c)
+    unknown = 1 + math.log(len(counts) + 1)
+    idf = {w: unknown - math.log(n + 1) for w, n in sorted(held.items())}
+    squares = [{w: (n * idf[w]) ** 2 for w, n in c.items()} for c in counts]
+    norms = [math.sqrt(sum(square.values())) for square in squares]
+    # a passage with none but these words of any template, the short ones first, cannot come up to the threshold
+    telling, left = set(idf), [0.99 * (threshold * norm) ** 2 for norm in norms]
+    for w in sorted(idf, key=lambda w: (len(w), w)):
+        after = [rest - square.get(w, 0) for square, rest in zip(squares, left)]
+        if min(after) > 0:
+            left = after
+            telling.discard(w)
+    known = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
+    vectors = F.broadcast(spark.createDataFrame(
+        [(n, templates[n][0], w, times * idf[w] / norms[n]) for n, c in enumerate(counts) for w, times in c.items()],
+        "template int, license string, word string, weight double"))
+
+    likely = passages.withColumn("words", words(F.col("passage")))
+    if len(idf) <= 200:  # looking words up in a row pays for short notices only
+        vocabulary = F.array(*map(F.lit, idf))
+        weights = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
+        others = F.size(F.filter("words", lambda w: ~F.array_contains(vocabulary, w)))
+        shared = F.aggregate(F.filter("words", lambda w: F.array_contains(vocabulary, w)), F.lit(0.0),
+                             lambda total, w: total + F.element_at(weights, w))
+        # with a lighter shared part than this, no template can come up to the threshold
+        enough = shared ** 2 >= threshold ** 2 / (1 - threshold ** 2) * others * unknown ** 2
+        likely = likely.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(telling))))).where(enough)
+    likely = likely.select("path", F.sha2("passage", 256).alias("key"), "passage")
+    # a passage that many files share is compared once
+    counted = (likely.groupBy("key").agg(F.first("passage").alias("passage")).withColumn("words", words(F.col("passage")))
+               .select("key", F.size("words").alias("length"), F.explode("words").alias("word"))
+               .groupBy("key", "length", "word").agg(F.count("*").alias("tf")))
+    norm = (counted.join(known, "word").groupBy("key", "length")
+            .agg(F.sum((F.col("tf") * F.col("idf")) ** 2).alias("square"), F.sum("tf").alias("known"))
+            .select("key", F.sqrt(F.col("square") + (F.col("length") - F.col("known")) * unknown ** 2).alias("norm")))
+    dots = (counted.join(known, "word").join(vectors, "word").groupBy("key", "template", "license")
             .agg(F.sum(F.col("tf") * F.col("idf") * F.col("weight")).alias("dot")))
-    best = F.max(F.struct((F.col("dot") / F.col("norm")).alias("similarity"), F.col("license"))).alias("best")
-    notices_found = (dots.join(norms, "line").where(F.col("dot") >= threshold * F.col("norm"))
-                     .groupBy("line").agg(best))
-    return (lines.join(notices_found, "line").groupBy("path").agg(F.max("best").alias("best"))
-            .select("path", "best.license", "best.similarity"))
+    best = (dots.join(norm, "key").where(F.col("dot") >= threshold * F.col("norm")).groupBy("key")
+            .agg(F.max(F.struct((F.col("dot") / F.col("norm")).alias("similarity"), F.col("license"))).alias("best")))
+    return likely.select("path", "key").join(best, "key").select("path", "best.license", "best.similarity")
+
+
+def own_notices(files: DataFrame, path: str, text: str, notices: dict[str, str], threshold: float) -> DataFrame:
+    """Best notice of each file that has one: ``(path, license, similarity)``."""
+    lines = files.select(F.col(path).alias("path"), F.explode(F.split(F.col(text), r"\R")).alias("passage"))
+    return (matched(lines, list(notices.items()), threshold).groupBy("path")
+            .agg(F.max(F.struct("similarity", "license")).alias("best")).select("path", "best.license", "best.similarity"))
 
 
 def licensed(files: DataFrame, path_col: str, text_col: str, notices: dict[str, str] = NOTICES,

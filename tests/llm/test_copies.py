@@ -135,6 +135,14 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert out["a/b/c/y.py"] == ("GPL-3.0", "a/b/COPYING") and out["a/b/z.py"] == ("Apache-2.0", None)
 
 
+@pytest.mark.parametrize("others", [0, 2, 40])
+def test_licences_in_small_trees_and_shared_by_most_files(spark, others):
+    files = [(f"{i}.py", f"# {licenses.NOTICES['MIT']}\ncode {i}") for i in range(2 + others)] + [("x/y.py", "the code of this file")]
+    out = {r["path"]: r["license"] for r in
+           licenses.licensed(spark.createDataFrame(files, "path string, text string"), "path", "text").collect()}
+    assert out == {path: "MIT" for path, _ in files[:-1]} | {"x/y.py": None}
+
+
 def test_page_text_without_template(spark):
     """Made-up pages with unclosed elements."""
     page = ('<html><head><title>T</title></head><body><div class="site-header">Site</div><div id="main"><h1>{0} &amp; co</h1>'
