@@ -1,7 +1,8 @@
 """Find the licence of every file: by its own notice, else from the nearest directory above.
 
-Each line of a file is compared with notice templates by the cosine of sparse
-TF-IDF vectors.  A file without a notice inherits from the licence file in its own
+Whole licence files and the comments that files begin with are compared with full
+licence texts and standard headers, and each line with short notices, by the cosine of
+sparse TF-IDF vectors.  A file without a notice inherits from the licence file in its own
 directory or in the nearest one above.  Everything is built from DataFrame functions.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,27 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
 }
+GNU_HEADER = """This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+General Public License as published by the Free Software Foundation; either version {version} of the License, or (at your
+option) any later version. This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} General Public License
+for more details. You should have received a copy of the GNU {name} General Public License along with this {what}."""
+# What files of a work say at their top, by SPDX identifier.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.""",
+    "GPL-2.0": GNU_HEADER.format(what="program", name="", version="2"),
+    "GPL-3.0": GNU_HEADER.format(what="program", name="", version="3"),
+    "LGPL-2.1": GNU_HEADER.format(what="library", name="Lesser", version="2.1"),
+    "LGPL-3.0": GNU_HEADER.format(what="library", name="Lesser", version="3"),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+COMMENT = r'^\s*(/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"""[\s\S]*?""")'
+COMMENT_LINE = r"^\s*(#|//|--|;|%|\*|$)"
 TERM = re.compile(r"[^\W_]+")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-].*)?$"
 
@@ -49,9 +72,9 @@ def matched(passages: DataFrame, templates: list[tuple[str, str]], threshold: fl
     idf = {w: unknown - math.log(n + 1) for w, n in sorted(held.items())}
     squares = [{w: (n * idf[w]) ** 2 for w, n in c.items()} for c in counts]
     norms = [math.sqrt(sum(square.values())) for square in squares]
-    # a passage with none but these words of any template, the short ones first, cannot come up to the threshold
+    # a passage with none but these words of any template, the most common first, cannot come up to the threshold
     telling, left = set(idf), [0.99 * (threshold * norm) ** 2 for norm in norms]
-    for w in sorted(idf, key=lambda w: (len(w), w)):
+    for w in sorted(idf, key=lambda w: (-held[w], len(w), w)):
         after = [rest - square.get(w, 0) for square, rest in zip(squares, left)]
         if min(after) > 0:
             left = after
@@ -86,11 +109,34 @@ def matched(passages: DataFrame, templates: list[tuple[str, str]], threshold: fl
     return likely.select("path", "key").join(best, "key").select("path", "best.license", "best.similarity")
 
 
-def own_notices(files: DataFrame, path: str, text: str, notices: dict[str, str], threshold: float) -> DataFrame:
-    """Best notice of each file that has one: ``(path, license, similarity)``."""
-    lines = files.select(F.col(path).alias("path"), F.explode(F.split(F.col(text), r"\R")).alias("passage"))
-    return (matched(lines, list(notices.items()), threshold).groupBy("path")
-            .agg(F.max(F.struct("similarity", "license")).alias("best")).select("path", "best.license", "best.similarity"))
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licence texts by SPDX identifier."""
+    return [(file.stem, file.read_text(encoding="utf-8")) for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
+
+def top_comment(text: Column) -> Column:
+    """The comment that a file begins with; empty if it begins with something else."""
+    lines = F.split(text, r"\R")
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(COMMENT_LINE)), True)
+    block = F.regexp_extract(text, COMMENT, 1)
+    return F.when(block != "", block).otherwise(F.array_join(F.when(code > 0, F.slice(lines, 1, (code - 1).cast("int"))).otherwise(lines), "\n"))
+
+
+def own_notices(files: DataFrame, path: str, text: str, notices: dict[str, str], threshold: float,
+                text_threshold: float = 0.85) -> DataFrame:
+    """Best notice of each file that has one: ``(path, license, similarity)``.
+
+    A whole text or header, which names its version, is preferred to a line.
+    """
+    files = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
+    lines = files.select("path", F.explode(F.split("text", r"\R")).alias("passage"))
+    whole = F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE)
+    blocks = files.select("path", F.when(whole, F.col("text")).otherwise(top_comment(F.col("text"))).alias("passage"))
+    found = (matched(blocks.where("passage <> ''"), full_texts() + list(HEADERS.items()), text_threshold)
+             .withColumn("whole", F.lit(True))
+             .unionByName(matched(lines, list(notices.items()), threshold).withColumn("whole", F.lit(False))))
+    return (found.groupBy("path").agg(F.max(F.struct("whole", "similarity", "license")).alias("best"))
+            .select("path", "best.license", "best.similarity"))
 
 
 def licensed(files: DataFrame, path_col: str, text_col: str, notices: dict[str, str] = NOTICES,

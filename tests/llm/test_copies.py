@@ -143,6 +143,21 @@ def test_licences_in_small_trees_and_shared_by_most_files(spark, others):
     assert out == {path: "MIT" for path, _ in files[:-1]} | {"x/y.py": None}
 
 
+def test_licence_texts_and_headers(spark):
+    texts = {license: text for license, text in licenses.full_texts()}
+    want = {f"{license}/LICENSE": license for license in texts} | {f"{license}/x.c": license for license in texts}
+    files = [(f"{license}/LICENSE", f"Copyright (c) 2020 The authors\n\n{text}") for license, text in texts.items()]
+    files += [(f"{license}/x.c", "int x;") for license in texts]
+    for license, header in licenses.HEADERS.items():
+        files += [(f"{license}.py", "".join(f"# {line}\n" for line in header.splitlines()) + "\nx = 1"),
+                  (f"{license}.c", f"/* Copyright 2020 The authors\n{header} */\nint x;")]
+        want |= {f"{license}.py": license, f"{license}.c": license}
+    files.append(("other/LICENSE", "You may read this work and the notes of the authors, but not change any of it."))
+    out = {r["path"]: r["license"] for r in
+           licenses.licensed(spark.createDataFrame(files, "path string, text string"), "path", "text").collect()}
+    assert out == want | {"other/LICENSE": None}
+
+
 def test_page_text_without_template(spark):
     """Made-up pages with unclosed elements."""
     page = ('<html><head><title>T</title></head><body><div class="site-header">Site</div><div id="main"><h1>{0} &amp; co</h1>'
