@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, imatch, language, mixing, simhash, suffix_tree, toxicity, wrappers
+from strata.llm import decontamination, imatch, language, mixing, repeats, search, simhash, suffix_tree, toxicity, wrappers
 from strata.llm.text import fold_of
 from strata.sources.tables import read_table
 
@@ -61,3 +61,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return wrappers.extracted(read_table(spark, data_dir, "pages"), "page_id", "url", "html")
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked(read_table(spark, data_dir, "documents"), "doc_id", "text",
+                         read_table(spark, data_dir, "benchmark"), "item_id", "text")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    return (repeats.without_repeats(read_table(spark, data_dir, "documents"), "doc_id", "text")
+            .select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                    F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
