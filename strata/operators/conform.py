@@ -1,11 +1,13 @@
 """Conform data with drifting types to a target schema, losing no value.
 
-Each target column is converted with ``try_cast``; a value that was present
-but does not fit, or would lose a fraction or its time of day, becomes NULL and its original text goes into the rescue
-column, a JSON object of ``column -> text``.  Columns the target lacks are
-rescued whole, and existing rescue entries are kept (a new entry for the same
-column replaces the old one); a row with nothing new to rescue keeps its
-rescue text exactly.  Everything is a native expression.
+Each target column is converted with ``try_cast``.  A value that was present but does
+not fit, or that would not be the same when converted back, becomes NULL and its original
+text goes into the rescue column, a JSON object of ``column -> text``.  Columns the target
+lacks are rescued whole, and existing rescue entries are kept (a new entry for the same
+column replaces the old one); a row with nothing new to rescue keeps its rescue text
+exactly.  Everything is a native expression.
+
+``wider_type`` says which changes need no rescue, because one type holds all values of both.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, MapType, StringType, StructType
+from pyspark.sql.types import (BooleanType, ByteType, DataType, DateType, DecimalType, DoubleType, FloatType, IntegerType,
+                               LongType, MapType, NullType, NumericType, ShortType, StringType, StructType)
 
 RESCUE = "_rescued_data"
 _TEXT_MAP = MapType(StringType(), StringType())
@@ -28,10 +31,38 @@ def _as_text(col: Column, dtype: DataType) -> Column:
     return col.cast("string")
 
 
-def _if_whole(src: Column, converted: Column, wider: str) -> Column:
-    """``converted``, or NULL where it has lost a fraction or a time that ``src`` has."""
-    original = src.try_cast(wider)
-    return F.when(original.isNull() | (original == converted.cast(wider)), converted)
+# Each type holds every value of those before it, and Parquet files of those can be read as it.
+WIDENING = ((ByteType, ShortType, IntegerType, LongType), (ByteType, ShortType, IntegerType, DoubleType), (FloatType, DoubleType))
+
+
+def wider_type(a: DataType, b: DataType) -> DataType | None:
+    """The type that holds all values of both exactly, or None if there is none."""
+    if a == b or isinstance(b, NullType):
+        return a
+    if isinstance(a, NullType):
+        return b
+    if isinstance(a, DecimalType) and isinstance(b, DecimalType):
+        scale = max(a.scale, b.scale)
+        digits = max(a.precision - a.scale, b.precision - b.scale) + scale
+        return DecimalType(digits, scale) if digits <= 38 else None
+    for line in WIDENING:
+        if type(a) in line and type(b) in line:
+            return max(a, b, key=lambda t: line.index(type(t)))
+    return None
+
+
+def _unchanged(src: Column, source: DataType, converted: Column, target: DataType) -> Column:
+    """Whether ``converted`` still says what ``src`` said."""
+    if not isinstance(source, StringType):
+        return converted.try_cast(source).eqNullSafe(src)
+    if isinstance(target, BooleanType):
+        return F.lower(F.trim(src)) == converted.cast("string")
+    if isinstance(target, DateType):
+        return F.coalesce(src.try_cast("timestamp") == converted.cast("timestamp"), F.lit(True))
+    if isinstance(target, NumericType):  # as decimals, or where these have no room for a number, as doubles
+        digits, text = DecimalType(38, 18), converted.cast("string")
+        return F.coalesce(src.try_cast(digits) == text.try_cast(digits), src.try_cast("double") == text.try_cast("double"), F.lit(False))
+    return F.lit(True)
 
 
 def conform(df: DataFrame, target: StructType, rescue: str = RESCUE) -> DataFrame:
@@ -48,12 +79,12 @@ def conform(df: DataFrame, target: StructType, rescue: str = RESCUE) -> DataFram
         if fields[f.name].dataType == f.dataType:
             out.append(src.alias(f.name))
             continue
-        converted = src.try_cast(f.dataType) if hasattr(src, "try_cast") else F.expr(
-            f"try_cast(`{f.name}` AS {f.dataType.simpleString()})")
-        if isinstance(f.dataType, (IntegralType, DecimalType)):
-            converted = _if_whole(src, converted, "double")
-        elif isinstance(f.dataType, DateType):
-            converted = _if_whole(src, converted, "timestamp")
+        source = fields[f.name].dataType
+        if source.typeName() in ("struct", "array", "map"):
+            converted = F.to_json(src) if isinstance(f.dataType, StringType) else src.try_cast(f.dataType)
+        else:
+            converted = src.try_cast(f.dataType)
+            converted = F.when(_unchanged(src, source, converted, f.dataType), converted)
         out.append(converted.alias(f.name))
         misfit = src.isNotNull() & converted.isNull()
         entries.append(F.when(misfit, F.struct(F.lit(f.name).alias("k"),

@@ -19,17 +19,37 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from strata.operators.conform import wider_type
 from strata.sources import files
 
+# Metadata of a column whose files have types that no single type can hold.
+MIXED = "mixed_types"
+
 
 def merge_schemas(old: StructType | None, new: StructType) -> StructType:
-    """Additive schema growth: the columns of ``old`` in order, then columns only ``new`` has."""
+    """Schema growth: the columns of ``old`` in order, then columns only ``new`` has.
+
+    A column takes the type that holds the values of both.  If there is none it keeps
+    its first type and is marked as ``MIXED``.
+    """
     if old is None:
         return new
-    names = set(old.fieldNames())
-    return StructType(list(old.fields) + [f for f in new.fields if f.name not in names])
+    added = {f.name: f for f in new.fields}
+    fields = []
+    for f in old.fields:
+        other = added.pop(f.name, f)
+        wider = wider_type(f.dataType, other.dataType)
+        if wider is None:
+            fields.append(StructField(f.name, f.dataType, True, {**f.metadata, MIXED: True}))
+        else:
+            fields.append(f if wider == f.dataType else StructField(f.name, wider, True, f.metadata))
+    return StructType(fields + list(added.values()))
+
+
+def mixed_columns(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if f.metadata.get(MIXED)]
 
 
 SHARD_SIZE = 10_000

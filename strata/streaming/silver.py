@@ -15,21 +15,25 @@ order they landed, and appends to a silver ``BatchTable`` from
 
 Every run processes what is available and stops (``availableNow``); the next
 run resumes from the checkpoint.  The read schema is merged with the schema of
-newly landed files at the start of each run, so new columns widen the table.
+newly landed files at the start of each run, so new columns widen the table, and
+a column that grows (int to bigint, float to double) takes the wider type in
+every layer from then on; files from before are read as that type.
 Micro-batches must follow arrival order: each landed folder is one arrival,
 so no file-count limit per trigger is set.
 
-With ``rescue`` a stream goes on when a column's type changes in later files:
-a column keeps the type it first had, and a value that does not fit becomes
-NULL with its text in the rescue column.  Such a stream follows the names of
-the landed folders, and each micro-batch reads its folders as they are.
+With ``rescue`` a stream also goes on when a column changes to a type that has no
+wider one in common with the first, such as text: the column keeps its first
+type, and a value that does not fit becomes NULL with its text in the rescue
+column, which the table then keeps whatever the recipe drops.  Such a stream
+follows the names of the landed folders, and each micro-batch reads its folders
+as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +47,7 @@ from strata.plans.recipes import ARRIVAL, LATENESS, SILVER_RECIPES, SilverRecipe
 from strata.session import ensure_utc
 from strata.sources import files
 from strata.sources.cursor import CURSOR_SUFFIX
-from strata.streaming.layer import BatchTable, merge_schemas
+from strata.streaming.layer import BatchTable, merge_schemas, mixed_columns
 
 FINGERPRINT = "_fingerprint"
 
@@ -52,12 +56,10 @@ FINGERPRINT = "_fingerprint"
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landed_schema(spark: SparkSession, folders: list[str], apart: bool) -> StructType:
-    """The merged schema of landed files; with ``apart``, folders may disagree on types and the first one wins."""
+def landed_schema(spark: SparkSession, folders: list[str]) -> StructType:
+    """The merged schema of landed folders; files of one folder agree on types, folders need not."""
     reader = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-    if apart:
-        return reduce(merge_schemas, [reader.parquet(f).schema for f in folders])
-    return reader.parquet(*folders).schema
+    return reduce(merge_schemas, [reader.parquet(f).schema for f in folders])
 
 
 def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable, apart: bool = False) -> StructType:
@@ -72,7 +74,10 @@ def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable, apa
     seen = set((store.latest_state() or {}).get("folders", []))
     fresh = [n for n in folders if n not in seen]
     unread = [f"{source.rstrip('/')}/{n}" for n in fresh] if folders else [source]
-    schema = merge_schemas(saved, landed_schema(spark, unread, apart)) if unread else saved
+    schema = merge_schemas(saved, landed_schema(spark, unread)) if unread else saved
+    if mixed_columns(schema) and not apart:
+        raise ValueError(f"the files below {source} have types that do not go together in {mixed_columns(schema)}; "
+                         "a stream with rescue keeps the first type and rescues what does not fit")
     store.widen(schema)
     if fresh:
         run = (store.state_ids() or [0])[-1] + 1
@@ -133,6 +138,8 @@ class SilverStream:
         self.table = BatchTable(self.spark, self.table_path)
         self.checkpoint = f"{self.table_path.rstrip('/')}/_checkpoint"
         self.rows_written = 0
+        if self.rescue and self.recipe:
+            self.recipe = replace(self.recipe, drop=tuple(c for c in self.recipe.drop if c != RESCUE))
 
     # -- per-batch logic
     def _first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -204,6 +211,11 @@ class SilverStream:
             raise RuntimeError(f"silver stream for {self.source} failed: {query.exception()}")
         return self.rows_written
 
+    def source_schema(self) -> StructType | None:
+        """Columns and types under which the landed files can be read together."""
+        schema = BatchTable(self.spark, f"{self.checkpoint}/read").schema()
+        return schema and StructType([f for f in schema.fields if f.name not in mixed_columns(schema)])
+
     def read(self) -> DataFrame:
         out = self.table.read()
         return out.drop(FINGERPRINT) if FINGERPRINT in out.columns else out
@@ -217,7 +229,7 @@ def landed_folders(spark: SparkSession, bronze_root: str) -> list[str]:
 
 def stream_all(spark: SparkSession, bronze_root: str, silver_root: str,
                recipes: Mapping[str, SilverRecipe] = SILVER_RECIPES, policy: str = "first_seen",
-               parallel: int = 5) -> DataFrame:
+               parallel: int = 5, rescue: bool = False) -> DataFrame:
     """Stream every landed folder into its silver table, all in one run.
 
     Tables without a recipe are copied unchanged.  All streams run
@@ -227,7 +239,7 @@ def stream_all(spark: SparkSession, bronze_root: str, silver_root: str,
     """
     names = landed_folders(spark, bronze_root)
     streams = {n: SilverStream(spark, f"{bronze_root.rstrip('/')}/{n}", f"{silver_root.rstrip('/')}/{n}",
-                               recipes.get(n), policy) for n in names}
+                               recipes.get(n), policy, rescue=rescue) for n in names}
     errors = {}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {n: pool.submit(s.run) for n, s in streams.items()}
