@@ -22,10 +22,13 @@ the share of the hottest key decides.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from strata.operators.dedup import top_per_key
 from strata.operators.ordering import greatest_first, orderable
@@ -86,7 +89,7 @@ def scd2(changes: DataFrame, keys: Sequence[str], sequence: str,
     """
     if split == "auto":
         split = hot_key_share(changes, keys) > 1.0 / (2 * changes.sparkSession.sparkContext.defaultParallelism)
-    if split and _numeric_sequence(changes, sequence) is not None:
+    if split:
         return scd2_split(changes, keys, sequence, tiebreak, untracked, drop, granules)
     return scd2_by_key(changes, keys, sequence, tiebreak, untracked, drop)
 
@@ -130,6 +133,18 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNull())
 
 
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``after`` whose key ``before`` lacks (``change`` is ``added``) or has with other values (``changed``).
+
+    Both hold one row a key; a column that ``before`` lacks counts as NULL there.
+    """
+    old = before.select(*keys, F.struct(*[F.col(c) if c in before.columns else F.lit(None).cast(after.schema[c].dataType).alias(c)
+                                          for c in after.columns]).alias("__before"))
+    rows = after.withColumn("__now", F.struct(*after.columns)).join(old, list(keys), "left")
+    return (rows.where(~F.col("__now").eqNullSafe(F.col("__before")))
+            .select(*after.columns, F.when(F.col("__before").isNull(), "added").otherwise("changed").alias("change")))
+
+
 def as_of(history: DataFrame, instant) -> DataFrame:
     """The version of each key valid at ``instant`` (a Column or literal)."""
     t = instant if hasattr(instant, "alias") else F.lit(instant)
@@ -137,9 +152,7 @@ def as_of(history: DataFrame, instant) -> DataFrame:
 
 
 def _numeric_sequence(df: DataFrame, sequence: str):
-    """An order-preserving bigint for ``sequence``, or None when it has none."""
-    from pyspark.sql.types import (ByteType, DateType, IntegerType, LongType, ShortType,
-                                   TimestampNTZType, TimestampType)
+    """A number that never falls as ``sequence`` grows, or None for texts and the like."""
     dtype = df.schema[sequence].dataType
     c = F.col(sequence)
     if isinstance(dtype, TimestampType):
@@ -148,11 +161,29 @@ def _numeric_sequence(df: DataFrame, sequence: str):
         return F.unix_micros(c.cast("timestamp"))
     if isinstance(dtype, DateType):
         return F.unix_date(c).cast("long")
-    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
-        return c.cast("long")
+    if isinstance(dtype, (NumericType, BooleanType)):
+        return c.cast("double")
     return None
 
 
+def _sampled_bounds(df: DataFrame, column: str, n: int, per_range: int = 64) -> list:
+    """At most ``n - 1`` values that cut ``column`` into ranges of about equal size.
+
+    They come from a sample chosen by hash, the same on each run, of at most ``n * per_range`` values.
+    """
+    sample = sorted(bytes(r[0]) if isinstance(r[0], bytearray) else r[0] for r in df.select(column).orderBy(F.xxhash64(*df.columns)).limit(n * per_range).collect())
+    return sorted({sample[len(sample) * i // n] for i in range(1, n)}) if sample else []
+
+
+def _range_of(column: str, bounds: list) -> F.Column:
+    """How many of the sorted ``bounds`` a text or binary value has reached."""
+    @F.pandas_udf("int")
+    def position(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: bisect_right(bounds, v))
+
+    return position(F.col(column))
+
+
 def scd2_split(changes: DataFrame, keys: Sequence[str], sequence: str,
                tiebreak: Sequence[str] = ("landed_at",), untracked: Sequence[str] = (),
                drop: Sequence[str] = ("landed_at",), granules: int | None = None) -> DataFrame:
@@ -160,7 +191,8 @@ def scd2_split(changes: DataFrame, keys: Sequence[str], sequence: str,
 
     1. one survivor per (key, sequence), with a partial top-1 before the shuffle;
     2. the sequence is cut into count-balanced granules by approximate
-       quantiles, so a hot key's changes fall into many granules;
+       quantiles, or for texts by the values of a bounded sample, so a hot
+       key's changes fall into many granules;
     3. the previous change of each survivor is looked up inside its
        (key, granule); the first survivor of a granule takes the last change
        of the key's preceding granule from a per-(key, granule) summary, which
@@ -178,13 +210,18 @@ def scd2_split(changes: DataFrame, keys: Sequence[str], sequence: str,
     tracked = [c for c in values if c not in set(untracked)]
     rest = orderable(changes, exclude=keys + [sequence] + list(tiebreak))
     survivors = top_per_key(changes, keys + [sequence], greatest_first([*tiebreak, *rest]))
-    survivors = survivors.withColumn("__seq_n", _numeric_sequence(changes, sequence).cast("double"))
+    number = _numeric_sequence(changes, sequence)
+    survivors = survivors.withColumn("__seq_n", F.lit(None).cast("double") if number is None else number.cast("double"))
 
     n = max(1, granules or 2 * changes.sparkSession.sparkContext.defaultParallelism)
     bounds = []
-    if n > 1:
+    if number is None:
+        bounds = _sampled_bounds(survivors.select(*keys, sequence), sequence, n)
+    elif n > 1:
         bounds = sorted(set(survivors.approxQuantile("__seq_n", [i / n for i in range(1, n)], 1.0 / (4 * n))))
-    if bounds:
+    if number is None:
+        survivors = survivors.withColumn("__g", _range_of(sequence, bounds))
+    elif bounds:
         survivors = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="__seq_n",
                                outputCol="__g", handleInvalid="keep").transform(survivors)
         survivors = survivors.withColumn("__g", F.col("__g").cast("int"))

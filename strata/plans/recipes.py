@@ -56,6 +56,8 @@ class SilverRecipe:
     # already shuffles by key, so this only adds a second exchange; it can
     # help when the preparation step is expensive and should run after it.
     repartition_by_key: bool = False
+    # Width of the key ranges by which rows are stored, for keys that grow with time (None: by hash).
+    bucket_width: int | None = None
 
     def prepared(self, df: DataFrame) -> DataFrame:
         if self.repartition_by_key:
@@ -71,7 +73,7 @@ class SilverRecipe:
 
 
 SILVER_RECIPES: Mapping[str, SilverRecipe] = {
-    "listens": SilverRecipe("listens", ("stream_id",), "stream_timestamp", ("device_type",)),
+    "listens": SilverRecipe("listens", ("stream_id",), "stream_timestamp", ("device_type",), bucket_width=1 << 24),
     "user_changes": SilverRecipe("user_changes", ("user_id",), "updated_at", ("user_name",)),
     "track_changes": SilverRecipe("track_changes", ("track_id",), "updated_at", ("album_name",),
                                   prepare=prepare_tracks),

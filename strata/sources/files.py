@@ -52,6 +52,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that match ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or () if s.isDirectory())
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one visible file below it."""
     fs, p = _fs(spark, path)

@@ -2,7 +2,8 @@
 
 Layout of a table at ``<path>``::
 
-    data/batch_<id>/part-*.parquet   rows published by micro-batch <id>
+    data/batch_<id>/part-*.parquet   rows published by micro-batch <id>; in a keyed table
+                                     below _slots=<first>-<last>, by the slots of their keys
     _schema/                         the table's declared (widened) schema
     _state/batch_<id>/               small per-batch state (e.g. max event time)
 
@@ -16,8 +17,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -52,6 +55,34 @@ def mixed_columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if f.metadata.get(MIXED)]
 
 
+# Keys are dealt into this many slots, so that stored rows can be found again without reading all.
+SLOTS = 4096
+SLOT_FOLDER = "_slots"
+
+
+def bucket_of(keys: Sequence[str], buckets: int = SLOTS, width: int | None = None) -> Column:
+    """The bucket of a key: by hash, or by ``key div width`` for numeric keys that grow with time.
+
+    Range buckets suit keys such as play ids: a batch of new plays then touches only the
+    newest buckets instead of all of them.  They share ``SLOTS`` buckets, whatever the span
+    of the keys.  A key column that grows from int to bigint changes no bucket.
+    """
+    if width:
+        return F.coalesce(F.pmod(F.floor(F.col(keys[0]) / F.lit(width)).cast("long"), F.lit(SLOTS)), F.lit(0).cast("long"))
+    return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(buckets)).cast("long")
+
+
+def slot_ranges(rows: Mapping[int, int], most: int) -> list[tuple[int, int]]:
+    """Neighbouring slots put together up to about ``most`` rows, as ``(first, last)``."""
+    out: list[list[int]] = []
+    for slot, n in sorted(rows.items()):
+        if out and out[-1][2] + n <= most:
+            out[-1][1:] = slot, out[-1][2] + n
+        else:
+            out.append([slot, slot, n])
+    return [(first, last) for first, last, _ in out]
+
+
 SHARD_SIZE = 10_000
 
 
@@ -127,12 +158,28 @@ class BatchTable:
     def published(self, batch_id: int) -> bool:
         return files.exists(self.spark, self.batch_dir(batch_id))
 
-    def publish(self, df: DataFrame, batch_id: int) -> int:
-        """Write ``df`` as batch ``batch_id``; returns the rows written (0 publishes nothing)."""
+    def publish(self, df: DataFrame, batch_id: int, slot: Column | None = None, ranges: Sequence[tuple[int, int]] = (),
+                order: Sequence[str] = ()) -> int:
+        """Write ``df`` as batch ``batch_id``; returns the rows written (0 publishes nothing).
+
+        With ``slot``, the slot of a row, each range of slots gets a folder of its own.
+        Rows are sorted by ``order`` in each file.
+        """
         self.widen(df.schema)
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         staging = f"{self.data}/_staging_{batch_id}_{uuid.uuid4().hex[:8]}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staging)
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        names = [f"{first}-{last}" for first, last in ranges]
+        if len(names) > 1:
+            of_slot = ["" for _ in range(SLOTS)]
+            for name, (first, last) in zip(names, ranges):
+                of_slot[first:last + 1] = [name] * (last - first + 1)
+            folder = F.element_at(F.split(F.lit(",".join(of_slot)), ","), (slot + 1).cast("int"))
+            (df.withColumn(SLOT_FOLDER, folder).hint("rebalance", F.col(SLOT_FOLDER)).sortWithinPartitions(SLOT_FOLDER, *order)
+             .write.mode("errorifexists").partitionBy(SLOT_FOLDER).parquet(staging))
+        else:
+            (df.sortWithinPartitions(*order) if order else df).write.mode("errorifexists").parquet(
+                f"{staging}/{SLOT_FOLDER}={names[0]}" if names else staging)
         rows = int(obs.get.get("rows", 0) or 0)
         if rows == 0:
             files.remove_own(self.spark, staging)
@@ -151,6 +198,19 @@ class BatchTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.data)
 
+    def read_slots(self, slots: Iterable[int]) -> DataFrame:
+        """Rows of the folders that may hold a key in ``slots``; the others are not opened."""
+        wanted = sorted(slots)
+        folders = []
+        for path in files.glob_dirs(self.spark, f"{self.data}/batch_*/{SLOT_FOLDER}=*"):
+            first, last = map(int, path.rsplit("=", 1)[1].split("-"))
+            at = bisect_left(wanted, first)
+            if at < len(wanted) and wanted[at] <= last:
+                folders.append(path)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema())
+        return self.spark.read.schema(self.schema()).option("recursiveFileLookup", "true").parquet(*folders)
+
     # -- small per-batch state
     def _state_file(self, batch_id: int) -> str:
         return f"{self.path}/_state/{shard_of(batch_id)}/batch_{batch_id:012d}.json"

@@ -18,6 +18,8 @@ run resumes from the checkpoint.  The read schema is merged with the schema of
 newly landed files at the start of each run, so new columns widen the table, and
 a column that grows (int to bigint, float to double) takes the wider type in
 every layer from then on; files from before are read as that type.
+Rows are stored by slots of their keys, so a batch is only compared with
+folders that may hold its own keys, however far these are spread.
 Micro-batches must follow arrival order: each landed folder is one arrival,
 so no file-count limit per trigger is set.
 
@@ -36,7 +38,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,7 +49,7 @@ from strata.plans.recipes import ARRIVAL, LATENESS, SILVER_RECIPES, SilverRecipe
 from strata.session import ensure_utc
 from strata.sources import files
 from strata.sources.cursor import CURSOR_SUFFIX
-from strata.streaming.layer import BatchTable, merge_schemas, mixed_columns
+from strata.streaming.layer import BatchTable, bucket_of, merge_schemas, mixed_columns, slot_ranges
 
 FINGERPRINT = "_fingerprint"
 
@@ -85,23 +87,6 @@ def read_schema_for_run(spark: SparkSession, source: str, store: BatchTable, apa
     return schema
 
 
-def _orderable_scalar(df: DataFrame, column: str) -> bool:
-    return df.schema[column].dataType.typeName() in ("byte", "short", "integer", "long", "date")
-
-
-def _near_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows that may share a key with the batch: those within its range of the first sortable key, or NULL there.
-
-    The range is two numbers; Parquet statistics of key-sorted files skip everything outside it.
-    """
-    key = next((k for k in keys if _orderable_scalar(batch, k)), None)
-    if key is None:
-        return stored
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    within = F.col(key).isNull()
-    return stored.where(within if low is None else within | F.col(key).between(F.lit(low), F.lit(high)))
-
-
 def _not_stored(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose key (NULLs equal) no row of ``stored`` has.
 
@@ -133,6 +118,7 @@ class SilverStream:
     lateness: str = LATENESS
     arrival: str = ARRIVAL
     rescue: bool = False
+    folder_rows: int = 4_000_000  # rows of neighbouring key slots that share a folder
 
     def __post_init__(self):
         self.table = BatchTable(self.spark, self.table_path)
@@ -142,6 +128,13 @@ class SilverStream:
             self.recipe = replace(self.recipe, drop=tuple(c for c in self.recipe.drop if c != RESCUE))
 
     # -- per-batch logic
+    def _slot(self) -> Column:
+        return bucket_of(self.recipe.keys, width=self.recipe.bucket_width)
+
+    def _stored(self) -> DataFrame:
+        """Stored rows that may share a key with the batch: only folders with its slots are read."""
+        return self.table.read_slots(self._slots) if self.recipe else self.table.read()
+
     def _first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         recipe = self.recipe
         prepared = recipe.prepared(batch)
@@ -154,7 +147,7 @@ class SilverStream:
         on_time = flagged.where(~F.col("__late")).drop("__late")
         first = first_per_key(on_time, list(recipe.keys), self.arrival)
         if self.table.schema() is not None:
-            first = _not_stored(first, _near_batch(self.table.read(), prepared, recipe.keys), list(recipe.keys))
+            first = _not_stored(first, self._stored(), list(recipe.keys))
         return recipe.finish(first)
 
     def _lossless(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -162,7 +155,7 @@ class SilverStream:
         marked = batch.withColumn(FINGERPRINT, fingerprint(batch, [self.arrival]))
         first = first_per_key(marked, [FINGERPRINT], self.arrival)
         if self.table.schema() is not None:
-            first = _not_stored(first, _near_batch(self.table.read(), batch, recipe.keys if recipe else ()), [FINGERPRINT])
+            first = _not_stored(first, self._stored(), [FINGERPRINT])
         if recipe is None:
             return first
         prepared = recipe.prepared(first)
@@ -172,14 +165,18 @@ class SilverStream:
         if self.table.published(batch_id):
             return
         # The batch is not cached: a first run sees the whole backlog, and the
-        # small jobs (range bounds, key range) read only one or two columns.
+        # small jobs (range bounds, rows per slot) read only one or two columns.
+        if self.recipe:
+            self._slots = {r["slot"]: r["count"] for r in batch.groupBy(self._slot().alias("slot")).count().collect()}
         if self.policy == "lossless":
             out = self._lossless(batch, batch_id)
         else:
             out = self._first_seen(batch, batch_id) if self.recipe else batch
         if self.recipe:
-            out = out.sortWithinPartitions(*self.recipe.keys)
-        self.rows_written += self.table.publish(out, batch_id)
+            self.rows_written += self.table.publish(out, batch_id, self._slot(), slot_ranges(self._slots, self.folder_rows),
+                                                    self.recipe.keys)
+        else:
+            self.rows_written += self.table.publish(out, batch_id)
 
     def _handle_folders(self, schema: StructType, batch: DataFrame, batch_id: int) -> None:
         """Handle the rows of newly landed folders; their names, one per arrival, come to the driver."""

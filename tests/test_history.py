@@ -8,10 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.history import current_rows, reject_nulls, scd1, scd2
+from strata.operators.history import _range_of, _sampled_bounds, current_rows, reject_nulls, scd1, scd2
 from strata.plans.recipes import GoldRecipe
 from strata.streaming.change_flow import ChangeFlow
 
@@ -184,3 +185,21 @@ def test_type2_intervals_never_overlap(spark):
         assert sum(1 for _, end in spans if end is None) == 1
         for (a_from, a_to), (b_from, _) in zip(spans, spans[1:]):
             assert a_to == b_from and a_from < a_to
+
+
+@pytest.mark.parametrize("kind", ["string", "binary", "decimal(20,3)", "double", "boolean"])
+def test_hot_key_is_split_for_any_sequence(spark, kind):
+    """A made-up feed in which one key has most changes, in order of a text, a decimal and so on."""
+    rnd = random.Random(8)
+    rows = [(1 if rnd.random() < 0.8 else 2, rnd.choice("AB"), rnd.randint(0, 400), T0 + dt.timedelta(minutes=i % 50)) for i in range(1500)]
+    sequence = {"string": "format_string('2026-%04d', seq)", "binary": "cast(format_string('%04d', seq) as binary)",
+                "boolean": "seq > 200"}.get(kind, f"cast(seq / 8 as {kind})")
+    feed = spark.createDataFrame(rows, "k int, v string, seq int, landed_at timestamp").withColumn("seq", F.expr(sequence))
+    plain = lambda df: [tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in df.collect()]
+    want = brute_scd2(plain(feed))
+    for split in (True, "auto"):
+        out = scd2(feed, ["k"], "seq", split=split, granules=9).select("k", "v", "seq", "valid_from", "valid_to")
+        assert sorted(plain(out), key=repr) == want
+    if kind == "string":
+        ranges = feed.where("k = 1").groupBy(_range_of("seq", _sampled_bounds(feed, "seq", 9))).count().collect()
+        assert len(ranges) == 9 and max(r["count"] for r in ranges) < 400

@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.history import changed_rows
 from strata.operators.star import JoinSpec
-from strata.plans.recipes import GOLD_RECIPES
+from strata.plans.recipes import GOLD_RECIPES, SILVER_RECIPES
 from strata.plans.refresh import Refresh
 from strata.sources import files
+from strata.sources.catalog import create_database, register_gold_table
 from strata.sources.ingest import IngestSpec, parquet_source
-from strata.streaming.change_flow import RANGE_BUCKETS, ChangeFlow, bucket_of
-from strata.streaming.layer import BatchTable
+from strata.streaming.change_flow import ChangeFlow
+from strata.streaming.layer import SLOTS, BatchTable, bucket_of
 from strata.streaming.silver import SilverStream, read_schema_for_run
 
 
@@ -62,18 +64,78 @@ def test_stored_columns_lose_their_alias():
     assert spec.cols == ("user_id", "user_name", "plan")
 
 
-def test_changed_since_lists_new_and_changed_rows(spark, scratch):
+def test_changed_rows_lists_new_and_changed_ones(spark):
+    before = spark.createDataFrame([(1, 5, None), (2, 5, "x"), (4, None, None)], "id long, n int, t string")
+    after = spark.createDataFrame([(1, 5, None, None), (2, 6, "x", None), (3, None, None, None), (4, None, None, 1)],
+                                  "id long, n int, t string, extra int")
+    changed = {(r["id"], r["change"], r["n"]) for r in changed_rows(before, after, ["id"]).collect()}
+    assert changed == {(2, "changed", 6), (3, "added", None), (4, "changed", None)}
+
+
+def test_one_changed_play_leaves_the_others_alone(spark, scratch):
+    """A later batch only adds its own rows; a fold merges them, and the table reads the same in every way."""
     flow = ChangeFlow(spark, f"{scratch}/landing", f"{scratch}/gold", GOLD_RECIPES["listens"])
-    _play_rows(spark, [(1, 7, 5, 0, 0), (2, None, 5, 1, 1)]).write.parquet(f"{scratch}/landing/run_0")
+    _play_rows(spark, [(i, 7, 5, i, i) for i in range(100)]).write.parquet(f"{scratch}/landing/run_0")
     flow.run()
-    first = flow.gold.last_commit()
-    assert flow.changed_since(first).count() == 0
-    again = [(1, 7, 5, 0, 9), (2, None, 6, 2, 9), (3, 7, None, 3, 9)]
-    _play_rows(spark, again).write.parquet(f"{scratch}/landing/run_1")
+    before = set(flow.read().inputFiles())
+    _play_rows(spark, [(3, 7, 6, 200, 200), (4, 7, 9, 0, 300), (1 << 30, 7, 1, 9, 9)]).write.parquet(f"{scratch}/landing/run_1")
     flow.run()
-    changed = {(r["stream_id"], r["change"], r["listen_duration"]) for r in flow.changed_since(first).collect()}
-    assert changed == {(2, "changed", 6), (3, "added", None)}
-    assert flow.changed_since(None).count() == 3
+    added = set(flow.read().inputFiles()) - before
+    assert before < set(flow.read().inputFiles()) and spark.read.parquet(*added).count() == 3
+    create_database(spark, "append_test", f"{scratch}/catalog")
+    want = {(i, 5) for i in range(100)} - {(3, 5)} | {(3, 6), (1 << 30, 1)}
+    for fold in (False, True, True):
+        if fold:
+            assert len(flow.fold()) <= 1
+        assert register_gold_table(spark, "append_test", "plays", flow)
+        for rows in (flow.read(), spark.table("append_test.plays")):
+            assert {(r["stream_id"], r["listen_duration"]) for r in rows.collect()} == want and rows.count() == 101
+    assert not before & set(flow.read().inputFiles())
+    _play_rows(spark, [(5, 7, 8, 400, 400)]).write.parquet(f"{scratch}/landing/run_2")
+    flow.run()
+    assert flow.read().where("stream_id = 5").first()["listen_duration"] == 8 and flow.read().count() == 101
+
+
+def test_pipelines_keep_their_own_tables(spark, scratch):
+    """Two pipelines in one catalog: each with a target has its tables; one cannot take the other's names."""
+    for name, plays in (("a", 1), ("b", 2)):
+        _play_rows(spark, [(i, 7, 5, 0, 0) for i in range(plays)]).write.parquet(f"{scratch}/{name}/listens.parquet")
+    spec = IngestSpec("music", "listens", "stream_timestamp")
+    for name in ("a", "b"):
+        Refresh(spark, f"{scratch}/work_{name}", gold_tables=("listens",), target=f"side_{name}").run(
+            parquet_source(spark, f"{scratch}/{name}"), [spec])
+    with pytest.raises(ValueError, match="work_a"):
+        Refresh(spark, f"{scratch}/work_b", gold_tables=("listens",), target="side_a").run(parquet_source(spark, f"{scratch}/b"), [spec])
+    for name, plays in (("a", 1), ("b", 2)):
+        assert spark.table(f"side_{name}_gold.fact_stream").count() == spark.table(f"side_{name}_silver.listens").count() == plays
+
+
+def test_refresh_after_a_column_has_grown(spark, scratch):
+    """Durations grow from int to bigint between two refreshes; a full rebuild gives the same."""
+    spec = IngestSpec("music", "listens", "stream_timestamp")
+    first, then = [(1, 7, 5, 0, 0), (2, 7, 6, 1, 1)], [(2, 7, 7, 5, 5), (3, 7, 8, 6, 6)]
+    long_play = F.col("listen_duration").cast("long") + 3_000_000_000
+    _play_rows(spark, first).write.parquet(f"{scratch}/day_1/listens.parquet")
+    _play_rows(spark, then).withColumn("listen_duration", long_play).write.parquet(f"{scratch}/day_2/listens.parquet")
+    refresh = Refresh(spark, f"{scratch}/work", gold_tables=("listens",), target="growth")
+    for day in (1, 2):
+        refresh.run(parquet_source(spark, f"{scratch}/day_{day}"), [spec])
+    want = {(1, 5), (2, 3_000_000_007), (3, 3_000_000_008)}
+    for rows in (refresh.gold_table("listens"), spark.table("growth_gold.fact_stream")):
+        assert rows.schema["listen_duration"].dataType.typeName() == "long"
+        assert {(r["stream_id"], r["listen_duration"]) for r in rows.collect()} == want
+    for layer in ("bronze", "silver"):
+        assert spark.table(f"growth_{layer}.listens").agg(F.sum("listen_duration")).first()[0] == 6_000_000_026
+
+
+def test_rescue_keeps_what_a_recipe_would_drop(spark, scratch):
+    stream = SilverStream(spark, f"{scratch}/landing", f"{scratch}/silver", SILVER_RECIPES["listens"], "lossless", rescue=True)
+    _play_rows(spark, [(1, 7, 5, 0, 0)]).write.parquet(f"{scratch}/landing/run_0")
+    text = F.when(F.col("stream_id") == 2, "soon").otherwise("6")
+    _play_rows(spark, [(2, 7, 5, 0, 0), (3, 7, 5, 0, 0)]).withColumn("listen_duration", text).write.parquet(f"{scratch}/landing/run_1")
+    stream.run()
+    assert {(r["stream_id"], r["listen_duration"], r["_rescued_data"]) for r in stream.read().collect()} == {
+        (1, 5, None), (2, None, '{"listen_duration":"soon"}'), (3, 6, None)}
 
 
 def test_refresh_leaves_a_foreign_table_alone(spark, scratch):
@@ -95,7 +157,30 @@ def test_refresh_leaves_a_foreign_table_alone(spark, scratch):
     assert spark.table("gold.fact_stream").count() == spark.table("silver.listens").count() == 1
 
 
+@pytest.mark.parametrize("policy", ["first_seen", "lossless"])
+def test_a_batch_reads_only_the_slots_of_its_keys(spark, scratch, policy):
+    """Two users far apart are looked up in two folders, and a key column that grows finds its rows again."""
+    changes = (spark.range(2000).select(F.col("id").cast("int").alias("user_id"), F.lit("Ann").alias("user_name"),
+                                        F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("updated_at"))
+               .withColumn("landed_at", F.col("updated_at")))
+    stream = SilverStream(spark, f"{scratch}/landing", f"{scratch}/silver", SILVER_RECIPES["user_changes"], policy, folder_rows=100)
+    changes.write.parquet(f"{scratch}/landing/run_0")
+    stream.run()
+    stored = len(stream.read().inputFiles())
+    opened = []
+    read = BatchTable.read_slots
+    BatchTable.read_slots = lambda self, slots: opened.append(read(self, slots)) or opened[-1]
+    try:
+        again = changes.where("user_id in (3, 1990)").withColumn("user_id", F.col("user_id").cast("long"))
+        again.unionByName(again.limit(1).withColumn("user_id", F.lit(1 << 40))).write.parquet(f"{scratch}/landing/run_1")
+        stream.run()
+    finally:
+        BatchTable.read_slots = read
+    assert stored >= 15 and len(opened) == 1 and 1 <= len(opened[0].inputFiles()) <= 3
+    assert stream.read().count() == stream.read().select("user_id").distinct().count() == 2001
+
+
 def test_range_buckets_are_bounded(spark):
     ids = spark.range(0, 100_000).select(((F.col("id") - 500) * 10 ** 13).alias("k"))
     found = ids.select(bucket_of(["k"], 64, 1 << 24).alias("b")).agg(F.min("b"), F.max("b")).first()
-    assert 0 <= found[0] and found[1] < RANGE_BUCKETS
+    assert 0 <= found[0] and found[1] < SLOTS
