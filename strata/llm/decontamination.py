@@ -6,6 +6,9 @@ signatures of whole texts would not be alike.  Items are therefore put into size
 classes, and a text is compared in overlapping windows that fit each class.  A
 window and an item that share one of many minimum hashes are a candidate pair, and
 the exact containment of the item in the whole text decides.
+
+Items with fewer words than a shingle are a single run of words, which is looked up
+among all runs of as many words in the text.
 """
 
 from __future__ import annotations
@@ -27,16 +30,19 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 PIECE = 1 << 13
 
 
-def shingles(text: str | None, size: int) -> np.ndarray:
-    """64-bit hashes of the runs of ``size`` lower-case words, in order; of all words if there are fewer."""
+def words(text: str | None) -> np.ndarray:
+    """64-bit hashes of the lower-case words, in order."""
     found = WORD.findall(text.lower()) if text else []
-    if not found:
+    return np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
+
+
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hashes of the runs of ``size`` words, in order; none if there are fewer words."""
+    if len(hashes) < size:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
-    size = min(size, len(found))
-    out = np.full(len(found) - size + 1, size, np.uint64)
+    out = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
-        out = (out ^ hashes[i:len(found) - size + 1 + i]) * MIX
+        out = (out ^ hashes[i:len(hashes) - size + 1 + i]) * MIX
         out ^= out >> np.uint64(29)
     return out
 
@@ -44,11 +50,16 @@ def shingles(text: str | None, size: int) -> np.ndarray:
 class ItemIndex:
     """Minimum hashes of a bounded block of items, by size class."""
 
-    def __init__(self, ids: list, items: list[np.ndarray], threshold: float, hashes: int):
-        self.ids, self.items, self.threshold = ids, items, threshold
+    def __init__(self, ids: list, items: list[np.ndarray], sizes: list[int], shingle: int, threshold: float, hashes: int):
+        """``items`` are the distinct runs of each item, of as many words as ``sizes`` says."""
+        self.ids, self.items, self.shingle, self.threshold = ids, items, shingle, threshold
+        self.short: dict[int, dict[int, list[int]]] = {}
         self.factors = np.random.default_rng(11).integers(0, 1 << 31, hashes, np.uint32) * np.uint32(2) + np.uint32(1)
         of_class: dict[int, list[int]] = {}
-        for i, item in enumerate(items):
+        for i, (item, size) in enumerate(zip(items, sizes)):
+            if size < shingle:
+                self.short.setdefault(size, {}).setdefault(int(item[0]), []).append(i)
+                continue
             of_class.setdefault(max(3, (len(item) - 1).bit_length()), []).append(i)
         self.classes = []
         for power, members in sorted(of_class.items()):
@@ -88,13 +99,15 @@ class ItemIndex:
                         out.update(owners[first[place]:first[place + 1]].tolist())
         return out
 
-    def matches(self, text: np.ndarray) -> list[tuple]:
-        """``(item, containment)`` of each item that the text holds, by exact count."""
+    def matches(self, hashes: np.ndarray) -> list[tuple]:
+        """``(item, containment)`` of each item that a text of these words holds, by exact count."""
+        out = [(self.ids[i], 1.0) for size, items in self.short.items() for run in items.keys() & set(runs(hashes, size).tolist())
+               for i in items[run]]
+        text = runs(hashes, self.shingle)
         found = sorted(self.candidates(text)) if len(text) else []
         if not found:
-            return []
+            return out
         distinct = np.unique(text)
-        out = []
         for i in found:
             item = self.items[i]
             at = np.minimum(np.searchsorted(distinct, item), len(distinct) - 1)
@@ -109,28 +122,31 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str, shingle: int, thre
     """Indexes that together hold every item that has a word, each of about ``block_shingles`` shingles."""
     id_type = items.schema[id_col].dataType.simpleString()
 
-    @F.pandas_udf("array<long>")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(shingles(t, shingle)).view(np.int64))
+    @F.pandas_udf("size int, shingles array<long>")
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        found = [words(t) for t in texts]
+        sizes = [min(shingle, len(w)) for w in found]
+        return pd.DataFrame({"size": sizes, "shingles": [np.unique(runs(w, max(1, n))).view(np.int64) for w, n in zip(found, sizes)]})
 
-    ready = materialize(items.select(F.col(id_col).cast(id_type).alias("item"), hashed(text_col).alias("shingles"))
-                        .where(F.size("shingles") > 0).distinct())
+    ready = materialize(items.select(F.col(id_col).cast(id_type).alias("item"), hashed(text_col).alias("_h"))
+                        .select("item", "_h.*").where("size > 0").distinct())
     total = ready.agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = -(-total // block_shingles)
     for block in range(blocks):
         rows = ready.where(F.pmod(F.xxhash64("item", "shingles"), F.lit(blocks)) == block).collect()
         yield ItemIndex([r["item"] for r in rows],
-                        [np.array(r["shingles"], np.int64).view(np.uint64) for r in rows], threshold, hashes)
+                        [np.array(r["shingles"], np.int64).view(np.uint64) for r in rows],
+                        [r["size"] for r in rows], shingle, threshold, hashes)
 
 
-def found_items(docs: DataFrame, text_col: str, index: ItemIndex, item_type: str, shingle: int) -> Column:
+def found_items(docs: DataFrame, text_col: str, index: ItemIndex, item_type: str) -> Column:
     """Array of ``(item_id, containment)`` for each whole text; empty for null texts."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf(f"array<struct<item_id:{item_type},containment:double>>")
     def search(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"item_id": i, "containment": c}
-                                    for i, c in shared.value.matches(shingles(t, shingle))])
+                                    for i, c in shared.value.matches(words(t))])
 
     return search(F.col(text_col))
 
@@ -140,13 +156,13 @@ def leaks(docs: DataFrame, id_col: str, text_col: str, items: DataFrame, item_id
     """One row ``(<id_col>, item_id, containment)`` for each item that a text holds.
 
     Items without a word are never found.  An item of fewer words than a shingle is
-    found only in a text that consists of just these words.
+    found where all its words follow each other.
     """
     kind = items.schema[item_id].dataType.simpleString()
     out = docs.sparkSession.createDataFrame([], f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, "
                                                 f"item_id {kind}, containment double")
     for index in item_blocks(items, item_id, item_text, shingle, threshold, hashes):
-        found = docs.select(F.col(id_col), F.explode(found_items(docs, text_col, index, kind, shingle)).alias("_f"))
+        found = docs.select(F.col(id_col), F.explode(found_items(docs, text_col, index, kind)).alias("_f"))
         out = out.unionByName(found.select(id_col, "_f.item_id", "_f.containment"))
     return out
 
@@ -159,5 +175,5 @@ def without_leaks(docs: DataFrame, text_col: str, items: DataFrame, item_id: str
     for number, index in enumerate(item_blocks(items, item_id, item_text, shingle, threshold, hashes)):
         if number:  # one index at a time in the workers' memory
             docs = materialize(docs)
-        docs = docs.withColumn(mark, found_items(docs, text_col, index, kind, shingle)).where(F.size(mark) == 0).drop(mark)
+        docs = docs.withColumn(mark, found_items(docs, text_col, index, kind)).where(F.size(mark) == 0).drop(mark)
     return docs

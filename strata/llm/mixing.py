@@ -58,7 +58,8 @@ def mixed(docs: DataFrame, source_col: str, id_col: str, size: Column,
     """Every row of ``docs``, ordered so that sources appear by their target weights.
 
     ``size`` is a row's length (null and zero count as 1).  Without ``weights``
-    each source weighs its total size to the power ``flatten``.  Rows of a source
+    each source weighs its total size to the power ``flatten``.  The period grows
+    with the number of sources, so that each has a slot.  Rows of a source
     come in a random but repeatable order.  A row belongs to the block in which it
     begins, so a row longer than a block leaves the next slots to it.  Null is a
     source of its own.  Sources without a weight raise an error.
@@ -82,6 +83,7 @@ def mixed(docs: DataFrame, source_col: str, id_col: str, size: Column,
     named = {s: (s[1:] if s else None) for s in totals}
     if weights is not None and (missing := [n for n in named.values() if n not in weights]):
         raise ValueError(f"no weight for {missing[:5]}")
+    period = max(period, 2 * len(totals))
     target = {s: weights[n] if weights is not None else float(totals[s][1]) ** flatten for s, n in sorted(named.items())}
     per_period = shares(target, period)
     plan = schedule(per_period)
@@ -89,16 +91,16 @@ def mixed(docs: DataFrame, source_col: str, id_col: str, size: Column,
     blocks = {s: -(-total // block_size) for s, (_, total) in totals.items()}
     dry = min(blocks[s] // n * period + slot_of[s, blocks[s] % n] for s, n in per_period.items())
 
+    small = F.broadcast if period <= 100_000 else lambda frame: frame
     facts = [(s, n, -(-totals[s][0] // rows_per_bucket)) for s, n in per_period.items()]
-    share = F.broadcast(spark.createDataFrame(facts, f"`{src}` string, `{name('_n')}` long, `{name('_buckets')}` long"))
+    share = small(spark.createDataFrame(facts, f"`{src}` string, `{name('_n')}` long, `{name('_buckets')}` long"))
     rows = rows.join(share, src).withColumn(bucket, F.pmod(F.col(key), F.col(name("_buckets"))))
     offsets = (rows.groupBy(src, bucket).agg(F.sum(length).alias("_sum"))
                .withColumn("_before", F.sum("_sum").over(Window.partitionBy(src).orderBy(bucket)) - F.col("_sum"))
                .select(src, bucket, F.col("_before").alias(name("_before"))))
     inside = Window.partitionBy(src, bucket).orderBy(key, F.col(id_col))
     start = F.col(name("_before")) + F.col(name("_inside"))
-    # one row for each slot of the period, so its size is bounded
-    slots = F.broadcast(spark.createDataFrame(plan, f"`{src}` string, _turn long, _slot long")
+    slots = small(spark.createDataFrame(plan, f"`{src}` string, _turn long, _slot long")
                         .select(F.col(src).alias(name("_from")), F.struct("_turn", "_slot").alias(name("_plan"))))
     placed = (rows.withColumn(name("_inside"), F.sum(length).over(inside.rowsBetween(Window.unboundedPreceding, 0))
                               - F.col(length))

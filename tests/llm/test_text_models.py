@@ -48,8 +48,8 @@ def test_odd_texts_have_a_language(odd_docs, no_docs):
     found = [r[0] for r in odd_docs.select(language.predicted(odd_docs, "text", model)).collect()]
     assert [f["language"] for f in found[:5]] == ["und"] * 4 + ["en"] and len(found) == odd_docs.count()
     assert no_docs.select(language.predicted(no_docs, "text", model)).count() == 0
-    with pytest.raises(ValueError):
-        language.train(no_docs, "doc_id", "text", "lang")
+    nothing = language.train(no_docs, "doc_id", "text", "lang")
+    assert {r[0]["language"] for r in odd_docs.select(language.predicted(odd_docs, "text", nothing)).collect()} == {"und"}
 
 
 def test_factorization_machine_learns_a_pair():
