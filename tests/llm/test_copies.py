@@ -106,6 +106,48 @@ def test_quoted_messages_become_threads(spark):
     assert [out[i]["depth"] for i in (1, 2, 3, 5)] == [0, 1, 2, 0] and out[3]["text"] == "Fine"
 
 
+def parents_of(spark, mails):
+    out = quotes.threads(spark.createDataFrame(mails, "id long, body string"), "id", "body").collect()
+    assert len(out) == len(mails)
+    return {r["id"]: r["parent_id"] for r in out}
+
+
+def test_quotes_of_parts_and_of_several_messages(spark):
+    """Made-up mails."""
+    greeting = "Hello to you all"
+    mails = [(1, f"{greeting}\n\nThe train leaves at nine.\nBring your own lunch.\n\nRegards, Ann"),
+             (2, f"{greeting}\n\nThe museum opens at ten."), (3, "On Monday Ann wrote:\n> bring your OWN lunch.\nI will"),
+             (4, f"> {greeting}\n> \n> The museum opens at ten.\nGood"),
+             (5, "> The museum opens at ten.\nYes\n> The train leaves at nine. Bring your own lunch.\nAlso yes"),
+             (6, "So do I\n> a lost mail of four words\n>> The museum opens at ten."), (7, "Regards, Ann\n> Regards, Ann")]
+    assert parents_of(spark, mails) == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 2, 7: None}
+
+
+def test_quotes_find_what_comparing_all_messages_finds(spark):
+    """Made-up mails of random lines, some of them common."""
+    rng = np.random.default_rng(3)
+    line = lambda: f"line number {int(rng.integers(0, 40) ** 2 / 40)} of all"
+    own = {i: [line() for _ in range(rng.integers(1, 4))] for i in range(60)}
+    cited = {i: own[int(rng.integers(0, 60))][:1] for i in own if i % 2}
+    want = dict.fromkeys(own)
+    for i, (quote,) in cited.items():
+        holders = [j for j, lines in own.items() if quote in lines]
+        others = [j for j in (min(holders), max(holders)) if j != i]
+        want[i] = others[0] if others else None
+    asked = spark.createDataFrame([(i, [bytes(x, "ascii") for x in set(own[i])], [bytes(x, "ascii") for x in cited.get(i, [])],
+                                    [1] * len(cited.get(i, [])), [9] * len(cited.get(i, []))) for i in own],
+                                  "id long, own array<binary>, quoted array<binary>, level array<int>, length array<int>")
+    assert {i: None for i in own} | {r["id"]: r["parent_id"] for r in quotes.answered(asked).collect()} == want
+
+
+def test_messages_without_rows_and_very_long_ones(spark):
+    """Made-up mails."""
+    long = "\n".join(f"this is line {i}" for i in range(50_000))
+    assert parents_of(spark, [(1, long), (2, f"> this is line 49999\nright"), (2, ""), (3, ">" * 500 + " this is line 7")]) == {1: None, 2: 1, 3: 1}
+    none = spark.createDataFrame([], "id long, text string, parent_id string, level string")
+    assert quotes.threads(none, "id", "text").count() == 0
+
+
 def test_answers_are_followed_to_the_first_message(spark):
     chain = {i: i + 1 for i in range(1, 50)}  # 50 begins
     ring = {100: 102, 102: 101, 101: 100} | {i: i + 1 for i in range(60, 99)} | {99: 102}
