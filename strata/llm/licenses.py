@@ -1,8 +1,8 @@
 """Find the licence of every file: by its own notice, else from the nearest directory above.
 
 Whole licence files and the comments that files begin with are compared with full
-licence texts and standard headers, and each line with short notices, by the cosine of
-sparse TF-IDF vectors.  A file without a notice inherits from the licence file in its own
+licence texts and standard headers, and each line with short notices and with the SPDX
+tags of source files, by the cosine of sparse TF-IDF vectors.  A file without a notice inherits from the licence file in its own
 directory or in the nearest one above.  Everything is built from DataFrame functions.
 """
 
@@ -11,11 +11,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.components import materialize
+
 # Short notices by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -49,6 +52,8 @@ governing permissions and limitations under the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
 }
+TAG = "SPDX-License-Identifier:"
+COMMENT_START = r'^\s*(#|//|--|;|%|\*|/\*|<!--|""")'
 COMMENT = r'^\s*(/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"""[\s\S]*?""")'
 COMMENT_LINE = r"^\s*(#|//|--|;|%|\*|$)"
 TERM = re.compile(r"[^\W_]+")
@@ -59,42 +64,61 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def matched(passages: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """Best of the templates ``(license, text)`` for each of ``(path, passage)``: ``(path, license, similarity)``.
+class Templates:
+    """Sparse TF-IDF vectors of texts ``(license, text)``.
 
     Words weigh by how few templates have them, and never nothing, so the result for a
     passage depends neither on the number of files nor on how many of them share it.
     """
-    spark = passages.sparkSession
-    counts = [Counter(TERM.findall(text.lower())) for _, text in templates]
-    held = Counter(w for c in counts for w in c)
-    unknown = 1 + math.log(len(counts) + 1)
-    idf = {w: unknown - math.log(n + 1) for w, n in sorted(held.items())}
-    squares = [{w: (n * idf[w]) ** 2 for w, n in c.items()} for c in counts]
-    norms = [math.sqrt(sum(square.values())) for square in squares]
-    # a passage with none but these words of any template, the most common first, cannot come up to the threshold
-    telling, left = set(idf), [0.99 * (threshold * norm) ** 2 for norm in norms]
-    for w in sorted(idf, key=lambda w: (-held[w], len(w), w)):
-        after = [rest - square.get(w, 0) for square, rest in zip(squares, left)]
-        if min(after) > 0:
-            left = after
-            telling.discard(w)
+
+    def __init__(self, texts: list[tuple[str, str]], threshold: float):
+        self.threshold = threshold
+        self.licenses = [license for license, _ in texts]
+        self.counts = [Counter(TERM.findall(text.lower())) for _, text in texts]
+        self.held = Counter(w for c in self.counts for w in c)
+        self.unknown = 1 + math.log(len(texts) + 1)
+        self.idf = {w: self.unknown - math.log(n + 1) for w, n in sorted(self.held.items())}
+        self.squares = [{w: (n * self.idf[w]) ** 2 for w, n in c.items()} for c in self.counts]
+        self.norms = [math.sqrt(sum(square.values())) for square in self.squares]
+
+    def telling(self) -> list[str]:
+        """Words of which a passage needs at least one to come up to the threshold with any template.
+
+        Short words, which most texts have, are left out as far as that holds.
+        """
+        telling, left = set(self.idf), [0.99 * (self.threshold * norm) ** 2 for norm in self.norms]
+        for w in sorted(self.idf, key=lambda w: (len(w), -self.held[w], w)):
+            after = [rest - square.get(w, 0) for square, rest in zip(self.squares, left)]
+            if min(after) > 0:
+                left = after
+                telling.discard(w)
+        return sorted(telling)
+
+
+def likely_lines(files: DataFrame, notices: Templates) -> DataFrame:
+    """Lines ``(path, passage)`` that can come up to the threshold with a notice.  Most files are passed over as a whole."""
+    telling = rf"(?<![a-z0-9])(?:{'|'.join(notices.telling())})(?![a-z0-9])"
+    vocabulary = F.array(*map(F.lit, notices.idf))
+    weights = F.create_map(*(F.lit(x) for pair in notices.idf.items() for x in pair))
+    others = F.size(F.filter("words", lambda w: ~F.array_contains(vocabulary, w)))
+    shared = F.aggregate(F.filter("words", lambda w: F.array_contains(vocabulary, w)), F.lit(0.0),
+                         lambda total, w: total + F.element_at(weights, w))
+    # with a lighter shared part than this, no template can come up to the threshold
+    enough = shared ** 2 >= notices.threshold ** 2 / (1 - notices.threshold ** 2) * others * notices.unknown ** 2
+    return (files.where(F.lower("text").rlike(telling))
+            .select("path", F.explode(F.split("text", r"\R")).alias("passage")).where(F.lower("passage").rlike(telling))
+            .withColumn("words", words(F.col("passage"))).where(enough).select("path", "passage"))
+
+
+def matched(passages: DataFrame, templates: Templates) -> DataFrame:
+    """Best template for each of ``(path, passage)`` that comes up to the threshold: ``(path, license, similarity)``."""
+    spark, threshold, unknown, idf = passages.sparkSession, templates.threshold, templates.unknown, templates.idf
     known = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
     vectors = F.broadcast(spark.createDataFrame(
-        [(n, templates[n][0], w, times * idf[w] / norms[n]) for n, c in enumerate(counts) for w, times in c.items()],
+        [(n, templates.licenses[n], w, times * idf[w] / templates.norms[n])
+         for n, c in enumerate(templates.counts) for w, times in c.items()],
         "template int, license string, word string, weight double"))
-
-    likely = passages.withColumn("words", words(F.col("passage")))
-    if len(idf) <= 200:  # looking words up in a row pays for short notices only
-        vocabulary = F.array(*map(F.lit, idf))
-        weights = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
-        others = F.size(F.filter("words", lambda w: ~F.array_contains(vocabulary, w)))
-        shared = F.aggregate(F.filter("words", lambda w: F.array_contains(vocabulary, w)), F.lit(0.0),
-                             lambda total, w: total + F.element_at(weights, w))
-        # with a lighter shared part than this, no template can come up to the threshold
-        enough = shared ** 2 >= threshold ** 2 / (1 - threshold ** 2) * others * unknown ** 2
-        likely = likely.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(telling))))).where(enough)
-    likely = likely.select("path", F.sha2("passage", 256).alias("key"), "passage")
+    likely = materialize(passages.select("path", F.sha2("passage", 256).alias("key"), "passage"))
     # a passage that many files share is compared once
     counted = (likely.groupBy("key").agg(F.first("passage").alias("passage")).withColumn("words", words(F.col("passage")))
                .select("key", F.size("words").alias("length"), F.explode("words").alias("word"))
@@ -114,28 +138,39 @@ def full_texts() -> list[tuple[str, str]]:
     return [(file.stem, file.read_text(encoding="utf-8")) for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
 
 
+def tags() -> list[tuple[str, str]]:
+    """SPDX tags of the licences that have a notice, a header or a text here."""
+    known = sorted({*NOTICES, *HEADERS, *(license for license, _ in full_texts())})
+    return [(license, f"{TAG} {license}{suffix}") for license in known
+            for suffix in (("", "-only", "-or-later") if "GPL" in license else ("",))]
+
+
 def top_comment(text: Column) -> Column:
     """The comment that a file begins with; empty if it begins with something else."""
     lines = F.split(text, r"\R")
     code = F.array_position(F.transform(lines, lambda line: ~line.rlike(COMMENT_LINE)), True)
     block = F.regexp_extract(text, COMMENT, 1)
-    return F.when(block != "", block).otherwise(F.array_join(F.when(code > 0, F.slice(lines, 1, (code - 1).cast("int"))).otherwise(lines), "\n"))
+    comment = F.array_join(F.when(code > 0, F.slice(lines, 1, (code - 1).cast("int"))).otherwise(lines), "\n")
+    return F.when(~text.rlike(COMMENT_START), "").when(block != "", block).otherwise(comment)
 
 
 def own_notices(files: DataFrame, path: str, text: str, notices: dict[str, str], threshold: float,
                 text_threshold: float = 0.85) -> DataFrame:
     """Best notice of each file that has one: ``(path, license, similarity)``.
 
-    A whole text or header, which names its version, is preferred to a line.
+    An SPDX tag is preferred to a whole text or header, which names its version, and that to a line.
     """
     files = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
-    lines = files.select("path", F.explode(F.split("text", r"\R")).alias("passage"))
+    short = Templates(list(notices.items()), threshold)
+    tagged = (files.where(F.col("text").contains(TAG)).select("path", F.explode(F.split("text", r"\R")).alias("passage"))
+              .select("path", F.regexp_extract("passage", f"{TAG}.*", 0).alias("passage")))
     whole = F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE)
     blocks = files.select("path", F.when(whole, F.col("text")).otherwise(top_comment(F.col("text"))).alias("passage"))
-    found = (matched(blocks.where("passage <> ''"), full_texts() + list(HEADERS.items()), text_threshold)
-             .withColumn("whole", F.lit(True))
-             .unionByName(matched(lines, list(notices.items()), threshold).withColumn("whole", F.lit(False))))
-    return (found.groupBy("path").agg(F.max(F.struct("whole", "similarity", "license")).alias("best"))
+    ranked = [matched(likely_lines(files, short), short),
+              matched(blocks.where("passage <> ''"), Templates(full_texts() + list(HEADERS.items()), text_threshold)),
+              matched(tagged.where("passage <> ''"), Templates(tags(), threshold))]
+    found = reduce(DataFrame.unionByName, (frame.withColumn("rank", F.lit(rank)) for rank, frame in enumerate(ranked)))
+    return (found.groupBy("path").agg(F.max(F.struct("rank", "similarity", "license")).alias("best"))
             .select("path", "best.license", "best.similarity"))
 
 

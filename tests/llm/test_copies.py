@@ -1,6 +1,7 @@
 """Operators that compare texts: near duplicates, benchmark items, fingerprints, quotes, licences, pages, mixing."""
 
 import hashlib
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -185,6 +186,53 @@ def test_licences_in_small_trees_and_shared_by_most_files(spark, others):
     assert out == {path: "MIT" for path, _ in files[:-1]} | {"x/y.py": None}
 
 
+def test_spdx_tags(spark):
+    tag = "SPDX-License-Identifier:"
+    files = [(f"{license}.c", f"// {tag} {license}\nint x;") for license in licenses.NOTICES]
+    files += [("later.c", f"/* {tag} GPL-2.0-or-later */\nint x;"), ("only.py", f"#!/bin/python\n# {tag} LGPL-3.0-only\n"),
+              ("page.html", f"<!-- {tag} MIT -->"), ("unlisted.c", f"// {tag} Zlib"), ("none.c", f"// {tag}\n"), ("word.txt", "mit"),
+              ("both.py", f"# {tag} Apache-2.0\n# {licenses.NOTICES['MIT']}\n")]
+    out = {r["path"]: r["license"] for r in
+           licenses.licensed(spark.createDataFrame(files, "path string, text string"), "path", "text").collect()}
+    assert out == {f"{license}.c": license for license in licenses.NOTICES} | {
+        "later.c": "GPL-2.0", "only.py": "LGPL-3.0", "page.html": "MIT", "unlisted.c": None, "none.c": None, "word.txt": None,
+        "both.py": "Apache-2.0"}
+
+
+def test_lines_match_notices_as_plain_cosines_do(spark):
+    """Made-up lines of words from notices and others."""
+    rng = np.random.default_rng(11)
+    short = licenses.Templates(list(licenses.NOTICES.items()), 0.7)
+    pool = list(licenses.NOTICES.values())
+    lines = []
+    for i in range(300):
+        found = [w for w in pool[i % len(pool)].split() if rng.random() < 0.8] + [f"x{i}"] * int(rng.integers(0, 3))
+        lines.append(" ".join(found))
+
+    def best(line):
+        tf = Counter(licenses.TERM.findall(line.lower()))
+        mine = {w: n * short.idf.get(w, short.unknown) for w, n in tf.items()}
+        # words that no template has weigh by their number
+        norm = (sum(v * v for w, v in mine.items() if w in short.idf)
+                + sum(n for w, n in tf.items() if w not in short.idf) * short.unknown ** 2) ** 0.5
+        return max((sum(v * c[w] * short.idf[w] for w, v in mine.items() if w in c) / (n * norm or 1)
+                    for c, n in zip(short.counts, short.norms)), default=0)
+
+    files = spark.createDataFrame(list(enumerate(lines)), "path long, text string").selectExpr("string(path) path", "text")
+    got = {int(r["path"]): r["similarity"] for r in licenses.matched(licenses.likely_lines(files, short), short).collect()}
+    want = {i: s for i, s in enumerate(map(best, lines)) if s >= 0.7}
+    assert 50 < len(want) < 300 and got == pytest.approx(want)
+
+
+def test_licences_of_no_files_and_very_long_ones(spark):
+    long = "\n".join(f"plain line {i}" for i in range(50_000))
+    files = [("a/x", f"{long}\n{licenses.NOTICES['MIT']}"), ("b/y", long), ("b/y", long), ("c", ""), (None, None)]
+    out = licenses.licensed(spark.createDataFrame(files, "path string, text string"), "path", "text").collect()
+    assert sorted((r["path"] or "", r["license"]) for r in out) == [("", None), ("a/x", "MIT"), ("b/y", None), ("c", None)]
+    none = spark.createDataFrame([], "path string, text string, license string, folder string")
+    assert licenses.licensed(none, "path", "text").count() == 0
+
+
 def test_licence_texts_and_headers(spark):
     texts = {license: text for license, text in licenses.full_texts()}
     want = {f"{license}/LICENSE": license for license in texts} | {f"{license}/x.c": license for license in texts}
