@@ -93,12 +93,32 @@ class FactorizationMachine:
         return self.__dict__ | {"_known": {}}
 
 
+def paired_terms(present: np.ndarray, toxic: np.ndarray, least: float = 64.0) -> np.ndarray:
+    """Columns of ``present`` that tell the classes apart only together with another one.
+
+    For each pair the toxic texts that hold both are compared with what the two terms
+    lead to expect one by one.  ``least`` is the squared deviation, in units of its
+    variance, that counts; it is high because there are so many pairs.
+    """
+    n, base = len(toxic), toxic.mean()
+    each = present.sum(axis=0)
+    rate = present.T @ toxic / np.maximum(each, 1)
+    both = present.T @ present
+    expected = np.clip(rate[:, None] + rate[None, :] - base, 0, 1)
+    excess = present.T @ (present * toxic[:, None]) - both * expected
+    variance = both * np.maximum(expected * (1 - expected), base * (1 - base)) + 1 / n
+    apart = both < 0.9 * np.minimum(each[:, None], each[None, :])  # unlike a word and its beginning
+    return np.flatnonzero(((excess ** 2 >= least * variance) & (both >= 3) & apart).any(axis=0))
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-          sample_rows: int = 12_000, buckets: int = 1 << 20, terms: int = 1024) -> FactorizationMachine:
+          sample_rows: int = 12_000, buckets: int = 1 << 20, terms: int = 1024,
+          paired: int = 1024) -> FactorizationMachine:
     """Learn from about ``sample_rows`` labelled texts, picked by a hash of their id and read whole.
 
     Buckets that tell the classes apart best (chi-square over the sample, at
-    least 10.8, at most ``terms`` of them) become the machine's inputs.  Rows
+    least 10.8, at most ``terms`` of them) become the machine's inputs, and so do those
+    of the ``paired`` most common ones that do so only in a pair.  Rows
     without an id, a text or a label teach nothing.  Without any such row every
     text scores one half.
     """
@@ -123,15 +143,23 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_
     spread = seen * (n - seen) * n_bad * (n - n_bad)
     chi = np.where(spread > 0, n * (n * bad - seen * n_bad) ** 2 / np.maximum(spread, 1), 0)
     chosen = np.argsort(-chi, kind="stable")[:terms]
-    chosen = np.sort(chosen[(chi[chosen] >= 10.8) & (seen[chosen] >= 3)])
-    machine = FactorizationMachine(buckets, chosen)
-    if len(toxic):
-        column = np.full(buckets, -1)
-        column[chosen] = np.arange(len(chosen))
-        present = np.zeros((len(toxic), len(chosen)), np.float32)
+    chosen = chosen[(chi[chosen] >= 10.8) & (seen[chosen] >= 3)]
+
+    def texts_with(inputs: np.ndarray) -> np.ndarray:
+        column = np.full(buckets, -1, np.int32)
+        column[inputs] = np.arange(len(inputs))
+        present = np.zeros((len(toxic), len(inputs)), np.float32)
         used = column[terms_of] >= 0
         present[row_of[used], column[terms_of[used]]] = 1
-        machine.fit(present, toxic)
+        return present
+
+    if len(toxic):
+        common = np.argsort(-seen, kind="stable")[:paired]
+        common = common[seen[common] >= 3]
+        chosen = np.union1d(chosen, common[paired_terms(texts_with(common), toxic.astype(np.float32))])
+    machine = FactorizationMachine(buckets, np.sort(chosen))
+    if len(toxic):
+        machine.fit(texts_with(machine.chosen), toxic)
     return machine
 
 

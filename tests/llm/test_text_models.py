@@ -60,6 +60,29 @@ def test_factorization_machine_learns_a_pair():
     assert ((machine.logits(present) > 0) == present.all(axis=1)).all()
 
 
+@pytest.mark.parametrize("toxic_if", [lambda a, b: a != b, lambda a, b: a == b])
+def test_words_that_matter_only_in_a_pair(spark, toxic_if):
+    """Made-up texts of two telling words and many others; neither of the two says anything alone."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(4000):
+        a, b = rng.integers(0, 2, 2).tolist()
+        words = [f"w{n}" for n in rng.integers(0, 300, 12)] + ["kappa"] * a + ["sigma"] * b
+        rows.append((i, " ".join(rng.permutation(words).tolist()), int(toxic_if(a, b))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(docs, docs.where("doc_id < 3000").select("doc_id", "toxic"), "doc_id", "text", "toxic")
+    held_out = docs.where("doc_id >= 3000").withColumn("score", toxicity.scored(docs, "text", machine))
+    assert held_out.where((F.col("score") >= 0.5) == (F.col("toxic") == 1)).count() >= 980
+
+
+def test_held_out_toxicity(spark, sf_mid):
+    rows = (jobs.document_toxicity(spark, sf_mid).where("held_out")
+            .join(spark.read.parquet(f"{sf_mid}/labels.parquet").select("doc_id", "toxic").dropna(), "doc_id").toPandas())
+    toxic = rows.toxic.astype(int) == 1
+    assert len(rows) > 50 and ((rows.predicted == 1) == toxic).mean() > 0.95
+    assert rows.score[toxic].mean() > 0.5 and rows.score[~toxic].mean() < 0.1
+
+
 def test_toxicity_of_odd_texts(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 0), (4, 1), (None, 1), (5, None)], "doc_id long, toxic int")
     for docs, known in ((odd_docs, labels), (odd_docs, labels.where("false")), (no_docs, labels)):
