@@ -52,6 +52,16 @@ def test_odd_texts_have_a_language(odd_docs, no_docs):
     assert {r[0]["language"] for r in odd_docs.select(language.predicted(odd_docs, "text", nothing)).collect()} == {"und"}
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    """Made-up texts: each letter pair from another alphabet is in a single one of 4000 texts of a language."""
+    pairs = [chr(0x3b1 + i) * 2 for i in range(16)]
+    rows = [(i, pairs[i // 200] if i % 200 == 0 and i < 3200 else "lorem ipsum", "aa") for i in range(4000)]
+    rows += [(i, "dolor sit amet", "bb") for i in range(4000, 8000)]
+    model = language.train(spark.createDataFrame(rows, "id long, text string, lang string"), "id", "text", "lang")
+    runs = np.array([int.from_bytes(p.encode(), "big") for p in pairs], np.uint64)
+    assert (model.levels[3][0].find(runs) >= 0).all()
+
+
 def test_factorization_machine_learns_a_pair():
     """Neither term alone is toxic, both together are."""
     present = np.array([[0, 0], [1, 0], [0, 1], [1, 1]] * 50, np.float32)
