@@ -34,3 +34,15 @@ def test_copies_are_found_in_any_run_with_a_short_fingerprint(spark, scratch):
     stream.run()
     assert stream.read().count() == 1100
     assert stream.table.read().agg(F.max(F.length(FINGERPRINT))).first()[0] <= 16
+
+
+@pytest.mark.parametrize("key, again", [("id * 100000", 0), ("if(id % 2 = 0, 5, id * 100000)", 1)])
+def test_gold_plays_are_dealt_out_once_unless_a_key_is_hot(spark, scratch, monkeypatch, key, again):
+    dealt, plain = [], change_flow.by_bucket
+    monkeypatch.setattr(change_flow, "by_bucket", lambda df: dealt.append(df) or plain(df))
+    plays(spark, 1000, key).write.parquet(f"{scratch}/landing/run_0")
+    flow = change_flow.ChangeFlow(spark, f"{scratch}/landing", f"{scratch}/gold", GOLD_RECIPES["listens"])
+    flow.run()
+    latest = plays(spark, 1000, key).groupBy("stream_id").agg(F.max("user_id").alias("user_id"))
+    assert sorted(flow.read().select("stream_id", "user_id").collect()) == sorted(latest.collect())
+    assert len(dealt) == again
