@@ -46,3 +46,12 @@ def test_gold_plays_are_dealt_out_once_unless_a_key_is_hot(spark, scratch, monke
     latest = plays(spark, 1000, key).groupBy("stream_id").agg(F.max("user_id").alias("user_id"))
     assert sorted(flow.read().select("stream_id", "user_id").collect()) == sorted(latest.collect())
     assert len(dealt) == again
+
+
+def test_few_rows_need_the_exact_moment_of_lateness(spark):
+    rows = plays(spark, 50_000)
+    event = F.col("stream_timestamp")
+    placed = lateness._with_span_maxima(rows, event, "landed_at", None)
+    cutoff = event + F.expr("interval 1 hour")
+    assert placed.where((cutoff <= F.col("__upto")) & ~F.coalesce(cutoff <= F.col("__before"), F.lit(False))).count() == 0
+    assert lateness.flag_late(rows, event, "landed_at").where("is_late").count() == 0
