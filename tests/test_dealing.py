@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import lateness
 from strata.plans.recipes import GOLD_RECIPES, SILVER_RECIPES
-from strata.streaming import change_flow
+from strata.streaming import change_flow, silver
 from strata.streaming.silver import FINGERPRINT, SilverStream
 
 
@@ -55,3 +55,29 @@ def test_few_rows_need_the_exact_moment_of_lateness(spark):
     cutoff = event + F.expr("interval 1 hour")
     assert placed.where((cutoff <= F.col("__upto")) & ~F.coalesce(cutoff <= F.col("__before"), F.lit(False))).count() == 0
     assert lateness.flag_late(rows, event, "landed_at").where("is_late").count() == 0
+
+
+def count_rows_given_to(monkeypatch, module, name):
+    """The number of rows in each call of an operator that deals rows out by key."""
+    seen, plain = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda df, *args, **more: seen.append(df.count()) or plain(df, *args, **more))
+    return seen
+
+
+def with_corrections(spark):
+    """Made-up plays, of which one in fifty comes twice."""
+    rows = plays(spark, 1000, "id * 100000")
+    return rows.unionByName(rows.where("user_id % 50 = 0").withColumn("landed_at", F.col("landed_at") + F.expr("interval 1 second")))
+
+
+@pytest.mark.parametrize("policy, operator", [("lossless", "top_per_key"), ("first_seen", "first_per_key")])
+def test_silver_moves_only_plays_that_come_more_than_once(spark, scratch, monkeypatch, policy, operator):
+    moved = count_rows_given_to(monkeypatch, silver, operator)
+    stream = SilverStream(spark, f"{scratch}/landing", f"{scratch}/silver", SILVER_RECIPES["listens"], policy, folder_rows=200)
+    with_corrections(spark).write.parquet(f"{scratch}/landing/run_0")
+    stream.run()
+    (plays(spark, 1500, "id * 100000").where("user_id >= 990").withColumn("landed_at", F.col("landed_at") + F.expr("interval 5 second"))
+     .write.parquet(f"{scratch}/landing/run_1"))
+    stream.run()
+    assert sorted(r[0] for r in stream.read().select("user_id").collect()) == list(range(1500))
+    assert 40 <= moved[0] < 60 and 10 <= moved[1] < 40
