@@ -81,3 +81,12 @@ def test_silver_moves_only_plays_that_come_more_than_once(spark, scratch, monkey
     stream.run()
     assert sorted(r[0] for r in stream.read().select("user_id").collect()) == list(range(1500))
     assert 40 <= moved[0] < 60 and 10 <= moved[1] < 40
+
+
+def test_gold_moves_only_plays_that_come_more_than_once(spark, scratch, monkeypatch):
+    moved = count_rows_given_to(monkeypatch, change_flow, "scd1")
+    with_corrections(spark).write.parquet(f"{scratch}/landing/run_0")
+    flow = change_flow.ChangeFlow(spark, f"{scratch}/landing", f"{scratch}/gold", GOLD_RECIPES["listens"])
+    flow.run()
+    assert sorted(r[0] for r in flow.read().select("user_id").collect()) == list(range(1000))
+    assert 40 <= moved[0] < 60
