@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import lateness
+from strata.plans import recipes
 from strata.plans.recipes import GOLD_RECIPES, SILVER_RECIPES
 from strata.streaming import change_flow, silver
 from strata.streaming.silver import FINGERPRINT, SilverStream
@@ -90,3 +91,10 @@ def test_gold_moves_only_plays_that_come_more_than_once(spark, scratch, monkeypa
     flow.run()
     assert sorted(r[0] for r in flow.read().select("user_id").collect()) == list(range(1000))
     assert 40 <= moved[0] < 60
+
+
+def test_silver_batch_moves_only_plays_that_come_more_than_once(spark, monkeypatch):
+    moved = count_rows_given_to(monkeypatch, recipes, "first_per_key")
+    rows = recipes.silver_batch(with_corrections(spark), SILVER_RECIPES["listens"])
+    assert sorted(r[0] for r in rows.select("user_id").collect()) == list(range(1000))
+    assert 40 <= moved[0] < 60
