@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import lateness
+from strata.operators import history, lateness
 from strata.plans import recipes
 from strata.plans.recipes import GOLD_RECIPES, SILVER_RECIPES
 from strata.streaming import change_flow, silver
@@ -98,3 +98,13 @@ def test_silver_batch_moves_only_plays_that_come_more_than_once(spark, monkeypat
     rows = recipes.silver_batch(with_corrections(spark), SILVER_RECIPES["listens"])
     assert sorted(r[0] for r in rows.select("user_id").collect()) == list(range(1000))
     assert 40 <= moved[0] < 60
+
+
+def test_whole_rows_are_compared_only_where_their_hashes_differ(spark, monkeypatch):
+    compared, plain = [], history.split_by_cells
+    monkeypatch.setattr(history, "split_by_cells", lambda *args: compared.append(plain(*args)) or compared[-1])
+    before = spark.range(1000).selectExpr("id", "if(id = 1, null, 7) a", "if(id = 1, 7, null) b")
+    after = spark.range(1002).selectExpr("if(id = 1001, null, id) id", "if(id = 2, 8L, 7L) a", "cast(null as int) b")
+    found = {(r["id"], r["change"]) for r in history.changed_rows(before, after, ["id"]).collect()}
+    assert found == {(1, "changed"), (2, "changed"), (1000, "added"), (None, "added")}
+    assert all(rows.count() < 10 for _, rows in compared)
