@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +87,25 @@ def test_silver_moves_only_plays_that_come_more_than_once(spark, scratch, monkey
     assert 40 <= moved[0] < 60 and 10 <= moved[1] < 40
 
 
+def test_layers_store_timestamps_in_eight_bytes(spark, scratch):
+    """Rows that were stored in twelve bytes before are read along with them."""
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "INT96")
+        plays(spark, 10).write.parquet(f"{scratch}/landing/run_0")
+        stream = SilverStream(spark, f"{scratch}/landing", f"{scratch}/silver", SILVER_RECIPES["listens"])
+        stream.run()
+        plays(spark, 20).where("stream_id >= 10").write.parquet(f"{scratch}/landing/run_1")
+        stream.run()
+    finally:
+        spark.conf.set(name, before)
+    assert stream.read().exceptAll(plays(spark, 20).withColumn("device_type", F.upper("device_type")).drop("_rescued_data")).count() == 0
+    files = list(Path(f"{scratch}/silver/data").rglob("*.parquet"))
+    kinds = {pq.ParquetFile(f).schema.column(i).physical_type for f in files for i in range(len(pq.ParquetFile(f).schema))}
+    assert stream.read().count() == 20 and "INT96" not in kinds
+
+
 def test_gold_moves_only_plays_that_come_more_than_once(spark, scratch, monkeypatch):
     moved = count_rows_given_to(monkeypatch, change_flow, "scd1")
     with_corrections(spark).write.parquet(f"{scratch}/landing/run_0")
