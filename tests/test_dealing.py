@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import history, lateness
 from strata.plans import recipes
 from strata.plans.recipes import GOLD_RECIPES, SILVER_RECIPES
+from strata.plans.stream_jobs import PLAYS_BY_KEY_AND_TIME
 from strata.streaming import change_flow, silver
 from strata.streaming.silver import FINGERPRINT, SilverStream
 
@@ -87,6 +88,15 @@ def test_silver_moves_only_plays_that_come_more_than_once(spark, scratch, monkey
     assert 40 <= moved[0] < 60 and 10 <= moved[1] < 40
 
 
+def test_plays_told_apart_by_time_move_only_if_both_repeat(spark, scratch, monkeypatch):
+    moved = count_rows_given_to(monkeypatch, silver, "first_per_key")
+    with_corrections(spark).write.parquet(f"{scratch}/landing/run_0")
+    stream = SilverStream(spark, f"{scratch}/landing", f"{scratch}/silver", PLAYS_BY_KEY_AND_TIME, folder_rows=200)
+    stream.run()
+    assert sorted(r[0] for r in stream.read().select("user_id").collect()) == list(range(1000))
+    assert 40 <= moved[0] < 60
+
+
 def test_layers_store_timestamps_in_eight_bytes(spark, scratch):
     """Rows that were stored in twelve bytes before are read along with them."""
     name = "spark.sql.parquet.outputTimestampType"
