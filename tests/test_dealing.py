@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -116,6 +117,23 @@ def test_layers_store_timestamps_in_eight_bytes(spark, scratch):
     assert stream.read().count() == 20 and "INT96" not in kinds
 
 
+def test_gold_counts_its_keys_once(spark, scratch):
+    """No job goes through all of the made-up plays only to count keys that have been counted before."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    plays(spark, 1000).write.parquet(f"{scratch}/landing/run_0")
+    clean = lambda df: df.mapInArrow(seen, df.schema)
+    flow = change_flow.ChangeFlow(spark, f"{scratch}/landing", f"{scratch}/gold", replace(GOLD_RECIPES["listens"], clean=clean))
+    flow.run()
+    assert read.value <= 6000
+    assert flow.read().count() == 1000
+
+
 def test_gold_moves_only_plays_that_come_more_than_once(spark, scratch, monkeypatch):
     moved = count_rows_given_to(monkeypatch, change_flow, "scd1")
     with_corrections(spark).write.parquet(f"{scratch}/landing/run_0")
