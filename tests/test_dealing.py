@@ -99,7 +99,7 @@ def test_plays_told_apart_by_time_move_only_if_both_repeat(spark, scratch, monke
 
 
 def test_layers_store_timestamps_in_eight_bytes(spark, scratch):
-    """Rows that were stored in twelve bytes before are read along with them."""
+    """The landed files have twelve, as the caller's session says, and go on to do so."""
     name = "spark.sql.parquet.outputTimestampType"
     before = spark.conf.get(name)
     try:
@@ -109,6 +109,7 @@ def test_layers_store_timestamps_in_eight_bytes(spark, scratch):
         stream.run()
         plays(spark, 20).where("stream_id >= 10").write.parquet(f"{scratch}/landing/run_1")
         stream.run()
+        assert spark.conf.get(name) == "INT96"
     finally:
         spark.conf.set(name, before)
     assert stream.read().exceptAll(plays(spark, 20).withColumn("device_type", F.upper("device_type")).drop("_rescued_data")).count() == 0
